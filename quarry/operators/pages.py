@@ -153,6 +153,14 @@ def latest_pages(valid: DataFrame) -> DataFrame:
     )
 
 
+def latest_pages_of(table: DataFrame) -> DataFrame:
+    """One row per ``doc_id`` from rows already shaped like ``latest_pages``
+    output: the row that wins under the same rule."""
+    order = winner_order(F.col("rev_timestamp"), F.col("revision_id"), F.col("dump_file"), F.col("byte_offset"))
+    payload = F.struct(*[c for c in PAGE_COLUMNS if c != "doc_id"])
+    return table.groupBy("doc_id").agg(F.min_by(payload, order).alias("w")).select("doc_id", "w.*")
+
+
 def repeated_revisions(valid: DataFrame) -> DataFrame:
     """(page, revision) pairs held by two or more valid records, with how many
     copies, in how many files, and whether all copies share one text."""

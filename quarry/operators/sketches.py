@@ -1,0 +1,117 @@
+"""Heavy hitters in bounded memory: mergeable Misra-Gries summaries.
+
+A summary holds at most ``k`` (item, count) counters plus the number of
+occurrences it has seen, ``n``. Every counter undercounts its item by at
+most ``n / (k + 1)`` and never overcounts. Each task folds its rows, one
+Arrow batch at a time, into a summary; summaries are then merged in a tree
+of bounded fan-in, so no task ever holds more than ``fan_in * (k + 1)``
+counters, however large or skewed the input.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Ship this module's functions to Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SUMMARY_SCHEMA = "part INT, item STRING, count BIGINT"
+
+
+def reduce_counters(items: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from
+    all and drop those that are no longer positive."""
+    if len(counts) <= k:
+        return items, counts
+    cut = np.partition(counts, len(counts) - (k + 1))[len(counts) - (k + 1)]
+    counts = counts - cut
+    keep = counts > 0
+    return items[keep], counts[keep]
+
+
+def _add(items: np.ndarray, counts: np.ndarray, more_items: np.ndarray, more_counts: np.ndarray):
+    frame = pd.DataFrame({"item": np.concatenate([items, more_items]), "count": np.concatenate([counts, more_counts])})
+    summed = frame.groupby("item", sort=False)["count"].sum()
+    return summed.index.to_numpy(dtype=object), summed.to_numpy(dtype=np.int64)
+
+
+def _summary_frame(part: int, items, counts, n: int) -> pd.DataFrame:
+    # The row with a null item carries the number of occurrences seen.
+    return pd.DataFrame(
+        {
+            "part": np.full(len(items) + 1, part, dtype=np.int32),
+            "item": np.concatenate([np.array([None], dtype=object), items]),
+            "count": np.concatenate([np.array([n], dtype=np.int64), counts.astype(np.int64)]),
+        }
+    )
+
+
+def _fold_partition(col: str, k: int):
+    def fold(batches):
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        items = np.array([], dtype=object)
+        counts = np.array([], dtype=np.int64)
+        n = 0
+        for batch in batches:
+            values = batch[col].dropna()
+            n += len(values)
+            vc = values.value_counts(sort=False)
+            items, counts = _add(items, counts, vc.index.to_numpy(dtype=object), vc.to_numpy(dtype=np.int64))
+            items, counts = reduce_counters(items, counts, k)
+        yield _summary_frame(part, items, counts, n)
+
+    return fold
+
+
+def _merge(k: int, fan_in: int):
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        part = int(pdf["part"].iloc[0]) // fan_in
+        mass = pdf["item"].isna()
+        n = int(pdf.loc[mass, "count"].sum())
+        rest = pdf.loc[~mass]
+        items, counts = _add(
+            np.array([], dtype=object), np.array([], dtype=np.int64), rest["item"].to_numpy(dtype=object), rest["count"].to_numpy(dtype=np.int64)
+        )
+        items, counts = reduce_counters(items, counts, k)
+        return _summary_frame(part, items, counts, n)
+
+    return merge
+
+
+def misra_gries(df: DataFrame, col: str, k: int, fan_in: int = 32) -> DataFrame:
+    """One merged summary of column ``col``: rows (part, item, count), the row
+    with a null item holding the number of non-null values."""
+    parts = df.rdd.getNumPartitions()
+    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(_fold_partition(col, k), SUMMARY_SCHEMA)
+    groups = parts
+    while True:
+        groups = max(1, math.ceil(groups / fan_in))
+        summaries = summaries.groupBy((F.col("part") / fan_in).cast("int").alias("_g")).applyInPandas(
+            lambda key, pdf: _merge(k, fan_in)(pdf), SUMMARY_SCHEMA
+        )
+        if groups == 1:
+            break
+    return summaries
+
+
+def heavy_hitters(df: DataFrame, col: str, error: float = 0.0001, report: float = 0.00075) -> DataFrame:
+    """Items whose estimated count is at least ``report`` of all occurrences,
+    with ``est_total``. Estimates undercount by less than ``error`` of all
+    occurrences, so every item above ``report + error`` is reported and no
+    item below ``report`` is."""
+    k = math.ceil(1.0 / error)
+    summary = misra_gries(df, col, k).persist()
+    n = summary.where(F.col("item").isNull()).first()["count"]
+    return (
+        summary.where(F.col("item").isNotNull() & (F.col("count") >= F.lit(report * n)))
+        .select(F.col("item").alias(col), F.col("count").alias("est_total"))
+    )

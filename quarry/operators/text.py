@@ -18,9 +18,11 @@ from quarry.functions.text import SENTENCE_PATTERN, TOKEN_PATTERN, is_letter_ter
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows of the table."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known: bool | None = None) -> DataFrame:
+    """Hint a broadcast only after counting the rows of the table, unless the
+    caller already knows (``known``) whether it fits."""
+    small = df.count() <= max_rows if known is None else known
+    return F.broadcast(df) if small else df
 
 
 def stop_word_list(stop_words: DataFrame, word_col: str = "word") -> DataFrame:
@@ -55,13 +57,13 @@ def tokenize_corpus(
     ).select("doc_id", "sentence_idx", F.col("token_idx").cast("int").alias("token_idx"), "token")
 
 
-def lemmatize_corpus(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+def lemmatize_corpus(tokens: DataFrame, lexicon: DataFrame, small: bool | None = None) -> DataFrame:
     """Adds ``lemma`` and ``in_lexicon``.
 
     The lemma is the lexicon's entry for the lower-cased token; on a miss it
     is the token itself, case kept. The lexicon must be unique on ``form``.
     """
-    lex = broadcast_if_small(lexicon.select(F.col("form").alias("_form"), F.col("lemma").alias("_lemma")))
+    lex = broadcast_if_small(lexicon.select(F.col("form").alias("_form"), F.col("lemma").alias("_lemma")), known=small)
     return (
         tokens.join(lex, F.lower(F.col("token")) == F.col("_form"), "left")
         .withColumn("in_lexicon", F.col("_form").isNotNull())
@@ -70,14 +72,14 @@ def lemmatize_corpus(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def annotate_terms(lemmas: DataFrame, stop_words: DataFrame, min_length: int = 3) -> DataFrame:
+def annotate_terms(lemmas: DataFrame, stop_words: DataFrame, min_length: int = 3, small: bool | None = None) -> DataFrame:
     """Adds ``term``: the lower-cased lemma when it is a letters-only word of at
     least ``min_length`` characters and not a stop word, else null.
 
     The stop-word test is exact and comes before lower-casing, so with the
     line 'the' a lemma 'The' survives as the term 'the'.
     """
-    stop = broadcast_if_small(stop_word_list(stop_words).select(F.col("word").alias("_stop")))
+    stop = broadcast_if_small(stop_word_list(stop_words).select(F.col("word").alias("_stop")), known=small)
     return (
         lemmas.join(stop, F.col("lemma") == F.col("_stop"), "left")
         .withColumn(
@@ -99,11 +101,20 @@ def remove_stop_words(lemmas: DataFrame, stop_words: DataFrame) -> DataFrame:
     return lemmas.join(stop, F.col("lemma") == F.col("word"), "left_anti").withColumn("term", F.lower(F.col("lemma")))
 
 
-def corpus_terms(docs: DataFrame, lexicon: DataFrame, stop_words: DataFrame, keep_empty: bool = True) -> DataFrame:
+def corpus_terms(
+    docs: DataFrame,
+    lexicon: DataFrame,
+    stop_words: DataFrame,
+    keep_empty: bool = True,
+    small_lexicon: bool | None = None,
+    small_stop_words: bool | None = None,
+) -> DataFrame:
     """Every token with its lemma and term (null when filtered out). By
-    default each document without tokens keeps one row with a null token."""
+    default each document without tokens keeps one row with a null token.
+    The ``small_*`` flags skip the size checks when the caller has made them."""
     tokens = tokenize_corpus(docs, keep_empty=keep_empty)
-    return annotate_terms(lemmatize_corpus(tokens, lexicon), stop_words)
+    lemmas = lemmatize_corpus(tokens, lexicon, small_lexicon)
+    return annotate_terms(lemmas, stop_words, small=small_stop_words)
 
 
 def document_terms(terms: DataFrame) -> DataFrame:

@@ -146,6 +146,14 @@ def corpus_approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataF
     return text.approx_vocabulary_size(term_frequency(spark, tables_dir))
 
 
+def corpus_approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy terms and approximate totals from bounded Misra-Gries summaries."""
+    from quarry.operators.sketches import heavy_hitters
+
+    terms = corpus_stop_word_filter(spark, tables_dir).select("term")
+    return heavy_hitters(terms, "term").select("term", "est_total")
+
+
 def corpus_term_preview_from_paths(
     spark: SparkSession, dump_path: str, stop_words_path: str, lexicon_path: str, n: int = 30
 ) -> DataFrame:
@@ -172,3 +180,36 @@ def corpus_term_preview(spark: SparkSession, tables_dir: str, n: int = 30) -> Da
         table_path(tables_dir, "lemma_lexicon"),
         n,
     )
+
+
+def corpus_term_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the corpus job over the whole dump into a fresh folder; returns
+    the written term-frequency table."""
+    from quarry.plans.ingest import run_corpus_counts
+    from quarry.session import run_dir
+
+    job = run_corpus_counts(
+        spark, _records(spark, tables_dir), _lexicon(spark, tables_dir), _stop(spark, tables_dir), run_dir(spark, "corpus-counts")
+    )
+    return job.tf.read()
+
+
+def dump_page_merge(spark: SparkSession, tables_dir: str, stop_after: int | None = None) -> DataFrame:
+    """Merge the dump files one by one, in dump order, into a fresh page
+    table; returns the table after the last merge."""
+    from quarry.plans.ingest import merge_dump_files
+    from quarry.session import run_dir
+
+    records = _records(spark, tables_dir)
+    files = [
+        (r["dumped_at"], r["dump_file"])
+        for r in records.groupBy("dump_file").agg(F.max("dumped_at").alias("dumped_at")).collect()
+    ]
+    job = merge_dump_files(
+        spark, files, lambda name: records.where(F.col("dump_file") == name), run_dir(spark, "page-merge"), stop_after
+    )
+    return job.page_table()
+
+
+# DuckDB SQL for the stop-word list, over the table stop_words.
+STOP_WORD_LIST_SQL = "SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL"

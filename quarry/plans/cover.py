@@ -112,3 +112,103 @@ def cover_tree_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataF
     return spark.createDataFrame(
         [(train_rows, acc["rows"], acc["accuracy"])], "train_rows BIGINT, test_rows BIGINT, accuracy DOUBLE"
     )
+
+
+def cover_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land labelled points with their split part, and the quarantine, into
+    a fresh folder; returns the labelled table."""
+    from quarry.plans.ingest import ingest_cover_lines
+    from quarry.session import run_dir
+
+    job = ingest_cover_lines(spark, _lines(spark, tables_dir), run_dir(spark, "cover-ingest"))
+    return job.points.read().select("line_id", "label", "features", "split")
+
+
+# DuckDB SQL stating what the cover queries return, over the table
+# cover_lines. Tests compare the queries with it.
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_IS_NUMBER = "regexp_full_match(trim(x, ' '), '" + _NUMBER + "')"
+_IS_ONE = f"(CASE WHEN {_IS_NUMBER} THEN CAST(trim(x, ' ') AS DOUBLE) = 1.0 ELSE false END)"
+_COVER_CTE = r"""
+fields_raw AS (
+  SELECT line_id, line, regexp_replace(line, '\r$', '') AS body FROM cover_lines
+),
+fields AS (
+  SELECT line_id, line,
+         CASE WHEN regexp_replace(body, ',+$', '') = '' AND body <> '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(body, ',+$', ''), ',') END AS fields
+  FROM fields_raw
+),
+blocks AS (
+  SELECT *,
+    CASE WHEN len(fields) = 55 THEN
+      coalesce(list_position(list_transform(fields[11:14], lambda x: """ + _IS_ONE + r"""), true), 0) - 1 END AS wilderness,
+    CASE WHEN len(fields) = 55 THEN
+      coalesce(list_position(list_transform(fields[15:54], lambda x: """ + _IS_ONE + r"""), true), 0) - 1 END AS soil
+  FROM fields
+),
+classified AS (
+  SELECT *,
+    CASE WHEN len(fields) <> 55 THEN 'width'
+         WHEN NOT list_bool_and(list_transform(fields, lambda x: """ + _IS_NUMBER + r""")) THEN 'number'
+         WHEN wilderness < 0 OR soil < 0 THEN 'category'
+         WHEN NOT (CAST(trim(fields[55], ' ') AS DOUBLE) = floor(CAST(trim(fields[55], ' ') AS DOUBLE))
+                   AND CAST(trim(fields[55], ' ') AS DOUBLE) BETWEEN 1 AND 7) THEN 'label'
+    END AS reason
+  FROM blocks
+),
+points AS (
+  SELECT line_id, CAST(trim(fields[55], ' ') AS DOUBLE) - 1 AS label,
+         list_concat(list_transform(fields[1:10], lambda x: CAST(trim(x, ' ') AS DOUBLE)),
+                     [CAST(wilderness AS DOUBLE), CAST(soil AS DOUBLE)]) AS features,
+         CASE WHEN CAST(('0x' || substr(md5('42:' || CAST(line_id AS VARCHAR)), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.8
+                THEN 'train'
+              WHEN CAST(('0x' || substr(md5('42:' || CAST(line_id AS VARCHAR)), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.9
+                THEN 'validation'
+              ELSE 'test' END AS split
+  FROM classified WHERE reason IS NULL
+)"""
+
+COVER_LINE_FIELDS_SQL = "WITH" + _COVER_CTE + """
+SELECT line_id, CAST(len(fields) AS INTEGER) AS n_fields, fields FROM fields"""
+
+COVER_COLLAPSED_CATEGORIES_SQL = "WITH" + _COVER_CTE + """
+SELECT line_id, CAST(wilderness AS INTEGER) AS wilderness, CAST(soil AS INTEGER) AS soil
+FROM blocks WHERE len(fields) = 55"""
+
+COVER_LABELED_POINTS_SQL = "WITH" + _COVER_CTE + """
+SELECT line_id, label, features FROM points"""
+
+COVER_REJECTED_LINES_SQL = "WITH" + _COVER_CTE + """
+SELECT line_id, reason, line FROM classified WHERE reason IS NOT NULL"""
+
+COVER_KEYED_SPLIT_SQL = "WITH" + _COVER_CTE + """
+SELECT line_id, split FROM points"""
+
+COVER_CLASS_BALANCE_SQL = "WITH" + _COVER_CTE + """
+SELECT split, label, count(*) AS rows FROM points GROUP BY split, label"""
+
+COVER_DUPLICATE_LINES_SQL = "WITH" + _COVER_CTE + """
+SELECT c.line, count(*) AS copies, min(c.line_id) AS first_line_id,
+       CAST(count(DISTINCT p.split) AS INTEGER) AS n_splits
+FROM classified c LEFT JOIN points p ON c.line_id = p.line_id
+GROUP BY c.line HAVING count(*) >= 2"""
+
+COVER_SOIL_MAJORITY_ACCURACY_SQL = "WITH" + _COVER_CTE + """,
+train AS (SELECT label, features[12] AS soil FROM points WHERE split = 'train'),
+per_soil AS (SELECT soil, label, count(*) AS n FROM train GROUP BY soil, label),
+best AS (SELECT soil, arg_min(label, (-n, label)) AS predicted FROM per_soil GROUP BY soil),
+overall AS (SELECT arg_min(label, (-n, label)) AS fallback
+            FROM (SELECT label, count(*) AS n FROM train GROUP BY label)),
+parts AS (SELECT * FROM (VALUES ('validation'), ('test')) AS t(split)),
+scored AS (
+  SELECT p.split, p.label, coalesce(b.predicted, (SELECT fallback FROM overall)) AS prediction
+  FROM points p LEFT JOIN best b ON p.features[12] = b.soil
+  WHERE p.split IN ('validation', 'test')
+)
+SELECT parts.split, count(s.label) AS rows,
+       count(s.label) FILTER (WHERE s.prediction = s.label) AS correct,
+       CASE WHEN count(s.label) > 0
+            THEN (count(s.label) FILTER (WHERE s.prediction = s.label)) / count(s.label) END AS accuracy
+FROM parts LEFT JOIN scored s ON parts.split = s.split
+GROUP BY parts.split"""

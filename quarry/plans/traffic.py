@@ -60,3 +60,90 @@ def traffic_kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 100, seed:
 def traffic_kmeans_sweep(spark: SparkSession, tables_dir: str, ks=range(60, 121, 10), seed: int = 42) -> DataFrame:
     """The clustering job: standardise once, then fit and score each k."""
     return clustering.kmeans_sweep(traffic_standardized_features(spark, tables_dir), ks, seed=seed)
+
+
+def traffic_ingest(spark: SparkSession, tables_dir: str, stop_after: int | None = None) -> DataFrame:
+    """Land every capture file of the table, file by file, into a fresh
+    ingest folder; returns the typed feature table."""
+    from pyspark.sql import functions as F
+
+    from quarry.plans.ingest import ingest_capture_files
+    from quarry.session import run_dir
+
+    lines = _lines(spark, tables_dir)
+    files = [r[0] for r in lines.select("capture_file").distinct().collect()]
+    job = ingest_capture_files(
+        spark, files, lambda name: lines.where(F.col("capture_file") == name), run_dir(spark, "traffic-ingest"), stop_after
+    )
+    return job.features.read()
+
+
+# DuckDB SQL stating what the traffic queries return, over the table
+# traffic_lines. Tests compare the queries with it.
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_TRAFFIC_FIELDS_CTE = r"""
+fields_raw AS (
+  SELECT capture_file, line_no, received_at, line,
+         regexp_replace(line, '\r$', '') AS body
+  FROM traffic_lines
+),
+fields AS (
+  SELECT capture_file, line_no, received_at, line,
+         CASE WHEN regexp_replace(body, ',+$', '') = '' AND body <> '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(body, ',+$', ''), ',') END AS fields
+  FROM fields_raw
+),
+classified AS (
+  SELECT *,
+         CASE WHEN len(fields) <> 42 THEN 'width'
+              WHEN NOT list_bool_and(list_transform(list_concat(fields[1:1], fields[5:41]),
+                        lambda x: regexp_full_match(trim(x, ' '), '""" + _NUMBER + r"""'))) THEN 'number'
+         END AS reason
+  FROM fields
+),
+good AS (
+  SELECT capture_file, line_no, fields[42] AS label,
+         list_transform(list_concat(fields[1:1], fields[5:41]), lambda x: CAST(trim(x, ' ') AS DOUBLE)) AS features
+  FROM classified WHERE reason IS NULL
+)"""
+
+TRAFFIC_LINE_FIELDS_SQL = "WITH" + _TRAFFIC_FIELDS_CTE + """
+SELECT capture_file, line_no, CAST(len(fields) AS INTEGER) AS n_fields, fields FROM fields"""
+
+TRAFFIC_NUMERIC_FEATURES_SQL = "WITH" + _TRAFFIC_FIELDS_CTE + """
+SELECT capture_file, line_no, label, features FROM good"""
+
+TRAFFIC_REJECTED_LINES_SQL = "WITH" + _TRAFFIC_FIELDS_CTE + """
+SELECT capture_file, line_no, reason, line FROM classified WHERE reason IS NOT NULL"""
+
+TRAFFIC_LABEL_COUNTS_SQL = "WITH" + _TRAFFIC_FIELDS_CTE + """
+SELECT label, count(*) AS rows FROM good GROUP BY label"""
+
+TRAFFIC_DUPLICATE_RECORDS_SQL = "WITH" + _TRAFFIC_FIELDS_CTE + """
+SELECT label, features, count(*) AS copies FROM good GROUP BY label, features HAVING count(*) >= 2"""
+
+TRAFFIC_FILE_QUALITY_SQL = "WITH" + _TRAFFIC_FIELDS_CTE + """
+SELECT capture_file, count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NULL) AS good,
+       count(*) FILTER (WHERE reason = 'width') AS width,
+       count(*) FILTER (WHERE reason = 'number') AS number,
+       min(received_at) AS first_received
+FROM classified GROUP BY capture_file"""
+
+_TRAFFIC_STATS_CTE = """,
+stats AS (
+  SELECT CAST(i - 1 AS INTEGER) AS feature_idx, avg(features[i]) AS mean, stddev_samp(features[i]) AS std
+  FROM good CROSS JOIN range(1, 39) AS r(i) GROUP BY i
+)"""
+
+TRAFFIC_FEATURE_STATISTICS_SQL = "WITH" + _TRAFFIC_FIELDS_CTE + _TRAFFIC_STATS_CTE + """
+SELECT feature_idx, mean, std FROM stats"""
+
+TRAFFIC_STANDARDIZED_FEATURES_SQL = "WITH" + _TRAFFIC_FIELDS_CTE + _TRAFFIC_STATS_CTE + """,
+model AS (
+  SELECT list(mean ORDER BY feature_idx) AS means, list(std ORDER BY feature_idx) AS stds FROM stats
+)
+SELECT capture_file, line_no, label,
+       list_transform(features, lambda x, i: CASE WHEN stds[i] > 0 THEN (x - means[i]) / stds[i] ELSE 0.0 END)
+         AS features
+FROM good CROSS JOIN model"""
