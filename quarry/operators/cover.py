@@ -99,9 +99,17 @@ def keyed_split(key: Column, seed: int = SPLIT_SEED, weights: list[float] = SPLI
     return cut_by_weights(keyed_uniform(key, seed), names, weights)
 
 
-def random_split(seed: int | None = None, weights: list[float] = SPLIT_WEIGHTS, names: list[str] = SPLIT_NAMES) -> Column:
-    """Split part drawn independently per row with the given weights."""
-    return cut_by_weights(F.rand(seed) if seed is not None else F.rand(), names, weights)
+def random_split(
+    points: DataFrame, seed: int | None = None, weights: list[float] = SPLIT_WEIGHTS, names: list[str] = SPLIT_NAMES
+) -> DataFrame:
+    """Adds ``split``, drawn independently per row with the given weights.
+
+    The uniform number is drawn once into its own column before it is cut:
+    a random expression repeated inside ``when`` branches would be drawn
+    again, from a shifted sequence, for every branch a row reaches.
+    """
+    u = F.rand(seed) if seed is not None else F.rand()
+    return points.withColumn("_u", u).withColumn("split", cut_by_weights(F.col("_u"), names, weights)).drop("_u")
 
 
 def split_dataset(points: DataFrame, key: str = "line_id", seed: int = SPLIT_SEED) -> DataFrame:

@@ -43,7 +43,7 @@ def cover_keyed_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cover_random_split(spark: SparkSession, tables_dir: str, seed: int | None = None) -> DataFrame:
-    return cover_labeled_points(spark, tables_dir).select("line_id", cover.random_split(seed).alias("split"))
+    return cover.random_split(cover_labeled_points(spark, tables_dir), seed).select("line_id", "split")
 
 
 def cover_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
