@@ -1,0 +1,41 @@
+from collections import Counter
+
+import numpy as np
+
+from quarry.operators.sketches import heavy_hitters, misra_gries, reduce_counters
+
+
+def test_reduce_counters_keeps_k():
+    items = np.array(list("abcdef"), dtype=object)
+    counts = np.array([9, 1, 5, 5, 2, 7])
+    kept_items, kept = reduce_counters(items, counts, 3)
+    assert dict(zip(kept_items, kept)) == {"a": 4, "f": 2}
+
+
+def test_misra_gries_error_bound_on_skewed_input(spark):
+    rng = np.random.default_rng(3)
+    # A hot item holding a third of the rows, a few warm ones and a long tail.
+    values = ["hot"] * 30000 + [f"warm{i}" for i in rng.integers(0, 20, 20000)] + [f"t{i}" for i in rng.integers(0, 40000, 40000)]
+    rng.shuffle(values)
+    df = spark.createDataFrame([(v,) for v in values], "item STRING").repartition(16)
+    k = 200
+    summary = misra_gries(df, "item", k, fan_in=4).collect()
+    n = [r["count"] for r in summary if r.item is None]
+    assert n == [len(values)]
+    counters = {r.item: r["count"] for r in summary if r.item is not None}
+    exact = Counter(values)
+    assert len(counters) <= k
+    for item, est in counters.items():
+        assert exact[item] - len(values) / (k + 1) <= est <= exact[item]
+    for item, c in exact.items():
+        if c > len(values) / (k + 1):
+            assert item in counters
+
+
+def test_heavy_hitters_thresholds(spark):
+    values = ["a"] * 500 + ["b"] * 40 + [f"u{i}" for i in range(99460)]
+    df = spark.createDataFrame([(v,) for v in values], "term STRING").repartition(8)
+    got = {r.term: r.est_total for r in heavy_hitters(df, "term").collect()}
+    # 'a' is above 0.001 N and must be reported within 0.0001 N; 'b' is below 0.0005 N.
+    assert set(got) == {"a"}
+    assert abs(got["a"] - 500) <= 0.0001 * len(values)
