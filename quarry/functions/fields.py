@@ -18,11 +18,22 @@ def split_fields(line: Column | str) -> Column:
     none, as the JVM's ``String.split`` does.
     """
     line = F.col(line) if isinstance(line, str) else line
-    body = F.regexp_replace(line, r"\r\z", "")
-    stripped = F.regexp_replace(body, r",+\z", "")
-    return F.when((stripped == "") & (body != ""), F.array().cast("array<string>")).otherwise(
-        F.split(stripped, ",", -1)
-    )
+    # One trailing CR goes, then every trailing comma before it.
+    stripped = F.regexp_replace(line, r",*\r?\z", "")
+    only_commas = (stripped == "") & ~line.isin("", "\r")
+    return F.when(only_commas, F.array().cast("array<string>")).otherwise(F.split(stripped, ",", -1))
+
+
+def once(df, **columns: Column):
+    """Adds columns computed exactly once per row.
+
+    The expressions go through a one-row generator (``inline`` of a
+    one-element array). Filters on the new columns stop at the generator
+    instead of being pushed below it with the expressions copied into them,
+    so an expensive parse is neither repeated nor re-evaluated per use.
+    """
+    struct = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(struct)))
 
 
 def is_number(field: Column) -> Column:
@@ -35,6 +46,22 @@ def to_double(field: Column) -> Column:
     return F.when(is_number(field), F.trim(field).try_cast("double"))
 
 
-def all_numbers(fields: Column) -> Column:
-    """True when every element of an array of strings is a number."""
-    return F.forall(fields, is_number)
+# The same test as one pattern over fields joined by U+0001, spaces allowed
+# around each number: one regular-expression match per line instead of one
+# per field.
+_NUMBER_BODY = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_SEP = "\u0001"
+
+
+def all_numbers(fields: Column, width: int) -> Column:
+    """True when the array holds exactly ``width`` elements and all are numbers."""
+    item = f" *{_NUMBER_BODY} *"
+    pattern = f"\\A{item}(?:{_SEP}{item}){{{width - 1}}}\\z"
+    return F.coalesce(F.array_join(fields, "\u0001").rlike(pattern) & (F.size(fields) == width), F.lit(False))
+
+
+def doubles_at(fields: Column, positions: list[int]) -> Column:
+    """An array of the fields at ``positions`` (zero-based), trimmed and cast
+    to double, written out position by position so that it compiles into
+    the generated code of its stage."""
+    return F.array(*[F.trim(F.get(fields, i)).try_cast("double") for i in positions])

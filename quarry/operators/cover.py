@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.fields import is_number, split_fields
+from quarry.functions.fields import all_numbers, doubles_at, is_number, once, split_fields
 from quarry.functions.hashing import cut_by_weights, keyed_uniform
 
 WIDTH = 55
@@ -35,22 +35,28 @@ def line_fields(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
 
 
 def _is_one(x: Column) -> Column:
-    return is_number(x) & (F.trim(x).try_cast("double") == F.lit(1.0))
+    # The cheap cast comes first; the exact number test runs only on a 1.
+    return F.coalesce(F.trim(x).try_cast("double") == F.lit(1.0), F.lit(False)) & is_number(x)
 
 
 def collapse_one_hot(fields: Column, start: int, end: int) -> Column:
-    """Zero-based position of the first field equal to 1 in [start, end), or -1."""
-    block = F.slice(fields, start + 1, end - start)
-    return (F.array_position(F.transform(block, _is_one), F.lit(True)) - 1).cast("int")
+    """Zero-based position of the first field equal to 1 in [start, end), or -1.
+
+    Written as one CASE over the block's positions, so it compiles into the
+    generated code of its stage."""
+    expr = F.when(_is_one(F.get(fields, start)), F.lit(0))
+    for pos in range(start + 1, end):
+        expr = expr.when(_is_one(F.get(fields, pos)), F.lit(pos - start))
+    return expr.otherwise(F.lit(-1)).cast("int")
 
 
 def collapsed_categories(lines: DataFrame) -> DataFrame:
     """(line_id, wilderness, soil) for every line with exactly 55 fields."""
-    fields = split_fields("line")
-    return (
-        lines.select("line_id", fields.alias("f"))
-        .where(F.size("f") == WIDTH)
-        .select("line_id", collapse_one_hot(F.col("f"), *WILDERNESS).alias("wilderness"), collapse_one_hot(F.col("f"), *SOIL).alias("soil"))
+    split = once(lines, _f=split_fields("line"))
+    return split.where(F.size("_f") == WIDTH).select(
+        "line_id",
+        collapse_one_hot(F.col("_f"), *WILDERNESS).alias("wilderness"),
+        collapse_one_hot(F.col("_f"), *SOIL).alias("soil"),
     )
 
 
@@ -62,26 +68,25 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     block), 'label' (class not an integer from 1 to 7).
     """
     f = F.col("_f")
-    cls = F.element_at(f, LABEL_FIELD + 1)
-    cls_value = F.trim(cls).try_cast("double")
+    cls_value = F.trim(F.get(f, LABEL_FIELD)).try_cast("double")
     reason = (
         F.when(F.size(f) != WIDTH, F.lit("width"))
-        .when(~F.forall(f, is_number), F.lit("number"))
+        .when(~all_numbers(f, WIDTH), F.lit("number"))
         .when((F.col("_wild") < 0) | (F.col("_soil") < 0), F.lit("category"))
         .when(~((cls_value == F.floor(cls_value)) & cls_value.between(1, N_CLASSES)), F.lit("label"))
     )
-    good = F.col("reason").isNull()
-    measurements = F.transform(F.slice(f, 1, N_MEASUREMENTS), lambda x: F.trim(x).try_cast("double"))
-    features = F.concat(measurements, F.array(F.col("_wild").cast("double"), F.col("_soil").cast("double")))
-    return (
-        lines.withColumn("_f", split_fields(line_col))
-        .withColumn("_wild", collapse_one_hot(f, *WILDERNESS))
-        .withColumn("_soil", collapse_one_hot(f, *SOIL))
-        .withColumn("reason", reason)
-        .withColumn("label", F.when(good, cls_value - 1))
-        .withColumn("features", F.when(good, features))
-        .drop("_f", "_wild", "_soil")
+    features = F.concat(
+        doubles_at(f, list(range(N_MEASUREMENTS))), F.array(F.col("_wild").cast("double"), F.col("_soil").cast("double"))
+    )
+    split = once(lines, _f=split_fields(line_col))
+    blocks = once(
+        split,
+        _wild=F.when(F.size(f) == WIDTH, collapse_one_hot(f, *WILDERNESS)),
+        _soil=F.when(F.size(f) == WIDTH, collapse_one_hot(f, *SOIL)),
     )
+    good = F.col("reason").isNull()
+    parsed = once(once(blocks, reason=reason), label=F.when(good, cls_value - 1), features=F.when(good, features))
+    return parsed.drop("_f", "_wild", "_soil")
 
 
 def labeled_features(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.fields import is_number, split_fields
+from quarry.functions.fields import all_numbers, doubles_at, once, split_fields
 
 WIDTH = 42
 N_FEATURES = 38
@@ -32,25 +32,24 @@ def classify_lines(lines: DataFrame, line_col: str = "line", width: int = WIDTH)
 
     The numeric fields are field 0 and fields 4 to ``width - 2``; fields 1 to
     3 are text and the last field is the label, kept exactly as written.
+    The tests and casts are written out per position, so the whole parse
+    compiles into one generated stage.
     """
-    fields = split_fields(line_col)
-    numeric = F.concat(F.slice(F.col("_fields"), 1, 1), F.slice(F.col("_fields"), 5, width - 5))
+    positions = [0] + list(range(4, width - 1))
+    f = F.col("_fields")
+    numeric = F.concat(F.slice(f, 1, 1), F.slice(f, 5, width - 5))
     reason = (
-        F.when(F.size("_fields") != width, F.lit(REASON_WIDTH))
-        .when(~F.forall(F.col("_numeric"), is_number), F.lit(REASON_NUMBER))
+        F.when(F.size(f) != width, F.lit(REASON_WIDTH))
+        .when(~all_numbers(numeric, len(positions)), F.lit(REASON_NUMBER))
     )
     good = F.col("reason").isNull()
-    return (
-        lines.withColumn("_fields", fields)
-        .withColumn("_numeric", numeric)
-        .withColumn("reason", reason)
-        .withColumn("label", F.when(good, F.element_at("_fields", width)))
-        .withColumn(
-            "features",
-            F.when(good, F.transform("_numeric", lambda x: F.trim(x).try_cast("double"))),
-        )
-        .drop("_fields", "_numeric")
+    split = once(lines, _fields=split_fields(line_col))
+    parsed = once(
+        once(split, reason=reason),
+        label=F.when(good, F.get(f, width - 1)),
+        features=F.when(good, doubles_at(f, positions)),
     )
+    return parsed.drop("_fields")
 
 
 def project_numeric_features(lines: DataFrame, keep: tuple[str, ...] = ("capture_file", "line_no")) -> DataFrame:
