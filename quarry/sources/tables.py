@@ -9,6 +9,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame over at least the default parallelism.
+
+    A table stored as a few large row groups is read by as few tasks, which
+    leaves the parsing that follows on one or two cores. Frames that already
+    have enough partitions, as any large table split into many files or row
+    groups does, are returned as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = True) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet``, spread over the cores when it
+    arrives in fewer splits than the default parallelism."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_small else df
