@@ -48,11 +48,21 @@ def tree_fit(
     max_depth: int = 20,
     max_bins: int = 100,
     seed: int = 42,
+    max_memory_mb: int = 512,
 ) -> DecisionTreeClassificationModel:
-    """Fit one classification tree; categorical features get set splits."""
+    """Fit one classification tree; categorical features get set splits.
+
+    ``max_memory_mb`` bounds the split statistics gathered per pass over the
+    data; more memory splits more nodes per pass, with the same tree."""
     frame = train if "_vec" in train.columns else to_ml_frame(train, width, categorical, n_classes)
     return DecisionTreeClassifier(
-        featuresCol="_vec", labelCol="label", impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed
+        featuresCol="_vec",
+        labelCol="label",
+        impurity=impurity,
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        seed=seed,
+        maxMemoryInMB=max_memory_mb,
     ).fit(frame)
 
 
@@ -108,13 +118,14 @@ def tree_grid_search(
     depths: Sequence[int] = DEPTHS,
     bins: Sequence[int] = BINS,
     seed: int = 42,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Fit one tree per (impurity, depth, bins), score each on validation and
     rank them by ascending accuracy, ties in grid order (best has the top rank).
 
     Train and validation frames are assembled and persisted once and shared
-    by all fits, which run as up to ``parallelism`` concurrent Spark jobs.
+    by all fits, which run as up to ``parallelism`` concurrent Spark jobs
+    (default: all, capped at the default parallelism).
     """
     spark = train.sparkSession
     tr = to_ml_frame(train, width, categorical, n_classes).persist(StorageLevel.MEMORY_AND_DISK)
@@ -127,6 +138,8 @@ def tree_grid_search(
             acc = multiclass_accuracy(model.transform(va).select("label", "prediction")).first()["accuracy"]
             return acc
 
+        if parallelism is None:
+            parallelism = max(1, min(len(grid), spark.sparkContext.defaultParallelism))
         if parallelism > 1:
             with ThreadPoolExecutor(max_workers=parallelism) as pool:
                 accs = list(pool.map(run, grid))
