@@ -152,3 +152,31 @@ def tree_grid_search(
     rank = {i: r + 1 for r, i in enumerate(order)}
     rows = [(imp, d, b, accs[i], rank[i]) for i, (imp, d, b) in enumerate(grid)]
     return spark.createDataFrame(rows, "impurity STRING, max_depth INT, max_bins INT, accuracy DOUBLE, rank INT").orderBy("rank")
+
+
+def tree_holdout_evaluation(
+    train: DataFrame,
+    validation: DataFrame,
+    test: DataFrame,
+    width: int,
+    categorical: Mapping[int, int],
+    n_classes: int,
+    impurity: str = "gini",
+    max_depth: int = 20,
+    max_bins: int = 100,
+    seed: int = 42,
+) -> DataFrame:
+    """Refit one tree on train plus validation (duplicates kept) and score
+    it on the held-out test part: one row (train_rows, test_rows, accuracy)."""
+    spark = train.sparkSession
+    fit_on = train.unionByName(validation).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = tree_fit(fit_on, width, categorical, n_classes, impurity, max_depth, max_bins, seed)
+        train_rows = fit_on.count()
+    finally:
+        fit_on.unpersist()
+    preds = model.transform(to_ml_frame(test, width, categorical, n_classes)).select("label", "prediction")
+    acc = multiclass_accuracy(preds).first()
+    return spark.createDataFrame(
+        [(train_rows, acc["rows"], acc["accuracy"])], "train_rows BIGINT, test_rows BIGINT, accuracy DOUBLE"
+    )

@@ -109,7 +109,12 @@ def heavy_hitters(df: DataFrame, col: str, error: float = 0.0001, report: float
     occurrences, so every item above ``report + error`` is reported and no
     item below ``report`` is."""
     k = math.ceil(1.0 / error)
-    summary = misra_gries(df, col, k).persist()
+    # The merged summary is small (at most k + 1 rows); checkpointing it to
+    # the shared folder cuts the lineage, so the summary is built once.
+    from quarry.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    summary = misra_gries(df, col, k).checkpoint(eager=True)
     n = summary.where(F.col("item").isNull()).first()["count"]
     return (
         summary.where(F.col("item").isNotNull() & (F.col("count") >= F.lit(report * n)))

@@ -100,17 +100,9 @@ def cover_tree_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cover_tree_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit gini / 20 / 100 on train plus validation; accuracy on test."""
-    points = split_points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = _fit(points, "train", "validation")
-        test = _part(points, "test")
-        preds = classification.tree_predict(model, test, WIDTH, cover.CATEGORICAL, cover.N_CLASSES)
-        acc = classification.multiclass_accuracy(preds).first()
-        train_rows = _part(points, "train", "validation").count()
-    finally:
-        points.unpersist()
-    return spark.createDataFrame(
-        [(train_rows, acc["rows"], acc["accuracy"])], "train_rows BIGINT, test_rows BIGINT, accuracy DOUBLE"
+    points = split_points(spark, tables_dir)
+    return classification.tree_holdout_evaluation(
+        _part(points, "train"), _part(points, "validation"), _part(points, "test"), WIDTH, cover.CATEGORICAL, cover.N_CLASSES
     )
 
 

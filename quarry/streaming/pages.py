@@ -69,8 +69,7 @@ class PageStreamSink:
         log = self.page_log.read()
         if before is not None:
             log = log.where(F.col("batch") < before)
-        payload = F.struct(*[c for c in pages.PAGE_COLUMNS if c != "doc_id"])
-        return log.groupBy("doc_id").agg(F.min_by(payload, _order()).alias("w")).select("doc_id", "w.*")
+        return pages.latest_pages_of(log.drop("batch"))
 
     def latest_changes(self, before: int | None = None) -> DataFrame:
         log = self.changes.read()
