@@ -90,12 +90,27 @@ def cover_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classification.confusion_counts(cover_tree_predictions(spark, tables_dir))
 
 
-def cover_tree_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The classification job: eight trees scored on one validation part."""
-    points = split_points(spark, tables_dir)
-    return classification.tree_grid_search(
-        _part(points, "train"), _part(points, "validation"), WIDTH, cover.CATEGORICAL, cover.N_CLASSES
-    )
+def cover_tree_grid_search(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The classification job: parse the survey lines once, quarantine the
+    bad ones (a table under ``out``, by default a fresh folder in the shared
+    folder), split the good ones once and score eight trees on the one
+    validation part."""
+    from quarry.plans.commits import VersionedTable
+    from quarry.plans.ingest import COVER_QUARANTINE_SCHEMA
+    from quarry.session import run_dir
+
+    out = out or run_dir(spark, "tree-grid")
+    classified = cover.classify_lines(_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        VersionedTable(spark, f"{out}/quarantine", COVER_QUARANTINE_SCHEMA).write(
+            classified.where(F.col("reason").isNotNull())
+        )
+        points = cover.split_dataset(classified.where(F.col("reason").isNull()).select("line_id", "label", "features"))
+        return classification.tree_grid_search(
+            _part(points, "train"), _part(points, "validation"), WIDTH, cover.CATEGORICAL, cover.N_CLASSES
+        )
+    finally:
+        classified.unpersist()
 
 
 def cover_tree_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,9 +57,29 @@ def traffic_kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 100, seed:
     return clustering.kmeans_fit(traffic_standardized_features(spark, tables_dir), k, seed=seed)
 
 
-def traffic_kmeans_sweep(spark: SparkSession, tables_dir: str, ks=range(60, 121, 10), seed: int = 42) -> DataFrame:
-    """The clustering job: standardise once, then fit and score each k."""
-    return clustering.kmeans_sweep(traffic_standardized_features(spark, tables_dir), ks, seed=seed)
+def traffic_kmeans_sweep(
+    spark: SparkSession, tables_dir: str, ks=range(60, 121, 10), seed: int = 42, out: str | None = None
+) -> DataFrame:
+    """The clustering job: parse the capture lines once, quarantine the bad
+    ones (a table under ``out``, by default a fresh folder in the shared
+    folder), standardise the good ones once, then fit and score each k."""
+    from pyspark import StorageLevel
+    from pyspark.sql import functions as F
+
+    from quarry.plans.commits import VersionedTable
+    from quarry.plans.ingest import TRAFFIC_QUARANTINE_SCHEMA
+    from quarry.session import run_dir
+
+    out = out or run_dir(spark, "kmeans-sweep")
+    classified = traffic.classify_lines(_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        VersionedTable(spark, f"{out}/quarantine", TRAFFIC_QUARANTINE_SCHEMA).write(
+            classified.where(F.col("reason").isNotNull())
+        )
+        good = classified.where(F.col("reason").isNull()).select("features")
+        return clustering.kmeans_sweep(scaling.standardize_features(good, traffic.N_FEATURES), ks, seed=seed)
+    finally:
+        classified.unpersist()
 
 
 def traffic_ingest(spark: SparkSession, tables_dir: str, stop_after: int | None = None) -> DataFrame:
