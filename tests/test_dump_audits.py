@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from quarry.plans import corpus
-from tests import reference_corpus as ref
+from tests import python_corpus as ref
 
 
 @pytest.fixture(scope="module")

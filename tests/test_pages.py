@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import pages
-from tests import reference_corpus as ref
+from tests import python_corpus as ref
 
 # Made-up page records for the tests.
 GOOD = """  <page>

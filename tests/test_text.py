@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import pages, text
-from tests import reference_corpus as ref
+from tests import python_corpus as ref
 
 
 @pytest.fixture(scope="module")
@@ -121,4 +121,4 @@ def test_corpus_plan_keeps_tokens_unshuffled(spark, tables):
     assert plan.count("Exchange hashpartitioning") == 2
     assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("from_xml") == 1 or plan.count("xmltostructs") <= 1
+    assert plan.count("from_xml(") == 1, "the records are parsed once"

@@ -6,7 +6,7 @@ from quarry.operators import clustering, scaling, traffic
 from quarry.plans import traffic as plans
 from tests.compare import assert_same, duckdb_rows, spark_rows
 
-ORACLES = {
+SQL = {
     "traffic_line_fields": plans.TRAFFIC_LINE_FIELDS_SQL,
     "traffic_numeric_features": plans.TRAFFIC_NUMERIC_FEATURES_SQL,
     "traffic_rejected_lines": plans.TRAFFIC_REJECTED_LINES_SQL,
@@ -18,9 +18,9 @@ ORACLES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_sql_on_odd_table(spark, odd_tables, name):
-    assert_same(spark_rows(getattr(plans, name)(spark, odd_tables)), duckdb_rows(odd_tables, ORACLES[name]))
+    assert_same(spark_rows(getattr(plans, name)(spark, odd_tables)), duckdb_rows(odd_tables, SQL[name]))
 
 
 def _line(*nums, label="normal."):
