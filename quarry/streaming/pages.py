@@ -36,7 +36,13 @@ def _order() -> F.Column:
 
 class PageStreamSink:
     """``foreachBatch`` handler keeping the page table, and optionally the
-    term-frequency and document-frequency tables, under ``root``."""
+    term-frequency and document-frequency tables, under ``root``.
+
+    Every ``compact_every`` batches the current state is written as
+    snapshots (units named after the last batch they cover), so reading the
+    state before a batch touches the latest snapshot and the few batches
+    after it, not the whole history.
+    """
 
     def __init__(
         self,
@@ -46,15 +52,26 @@ class PageStreamSink:
         stop_words: DataFrame | None = None,
         terms: bool = False,
         doc_freq: bool = False,
+        compact_every: int = 20,
     ):
         self.spark = spark
         self.terms = terms or doc_freq
         self.doc_freq = doc_freq
+        self.compact_every = compact_every
         self.page_log = CommittedTable(spark, f"{root}/pages", PAGE_LOG_SCHEMA)
         self.rejected = CommittedTable(spark, f"{root}/rejected", REJECTED_SCHEMA)
         self.changes = CommittedTable(spark, f"{root}/changes", CHANGE_SCHEMA)
         self.tf_log = CommittedTable(spark, f"{root}/tf", TF_LOG_SCHEMA)
         self.df_log = CommittedTable(spark, f"{root}/df", DF_DELTA_SCHEMA)
+        self.snap = {
+            name: CommittedTable(spark, f"{root}/snapshots/{name}", schema)
+            for name, schema in (
+                ("pages", PAGE_LOG_SCHEMA),
+                ("changes", CHANGE_SCHEMA),
+                ("tf", TF_LOG_SCHEMA),
+                ("df", DF_DELTA_SCHEMA),
+            )
+        }
         if self.terms:
             if lexicon is None or stop_words is None:
                 raise ValueError("term tables need the lexicon and the stop words")
@@ -63,36 +80,57 @@ class PageStreamSink:
             self.small_lexicon = lexicon.count() <= text.BROADCAST_ROW_LIMIT
             self.small_stop = stop_words.count() <= text.BROADCAST_ROW_LIMIT
 
+    # state ---------------------------------------------------------------
+    def _state(self, name: str, log: CommittedTable, before: int | None) -> DataFrame:
+        """Rows of the latest snapshot older than ``before`` plus the log
+        batches after it (and before ``before``)."""
+        covered = sorted(int(u) for u in self.snap[name].commits() if before is None or int(u) < before)
+        start = covered[-1] if covered else -1
+        units = [u for u in log.commits() if start < int(u) and (before is None or int(u) < before)]
+        rows = log.read(units=units)
+        if covered:
+            rows = self.snap[name].read(units=[batch_unit(start)]).unionByName(rows)
+        return rows
+
     # views ---------------------------------------------------------------
     def page_table(self, before: int | None = None) -> DataFrame:
         """Current row per page, from the log (optionally only batches < ``before``)."""
-        log = self.page_log.read()
-        if before is not None:
-            log = log.where(F.col("batch") < before)
-        return pages.latest_pages_of(log.drop("batch"))
+        return pages.latest_pages_of(self._state("pages", self.page_log, before).drop("batch"))
 
     def latest_changes(self, before: int | None = None) -> DataFrame:
-        log = self.changes.read()
-        if before is not None:
-            log = log.where(F.col("batch") < before)
+        log = self._state("changes", self.changes, before)
         return log.groupBy("doc_id").agg(F.max("batch").alias("batch"))
 
+    def _current_terms(self, before: int | None = None) -> DataFrame:
+        rows = self._state("tf", self.tf_log, before)
+        return rows.join(self.latest_changes(before), ["doc_id", "batch"])
+
     def term_table(self, before: int | None = None) -> DataFrame:
         """(doc_id, term, tf) of each page's current revision."""
-        return self.tf_log.read().join(self.latest_changes(before), ["doc_id", "batch"]).select("doc_id", "term", "tf")
+        return self._current_terms(before).select("doc_id", "term", "tf")
+
+    def _df_sums(self, before: int | None = None) -> DataFrame:
+        return self._state("df", self.df_log, before).groupBy("term").agg(F.sum("delta").alias("delta"))
 
     def document_frequency(self) -> DataFrame:
-        return (
-            self.df_log.read()
-            .groupBy("term")
-            .agg(F.sum("delta").alias("df"))
-            .where(F.col("df") > 0)
-            .select("term", F.col("df").cast("bigint").alias("df"))
-        )
+        return self._df_sums().where(F.col("delta") > 0).select("term", F.col("delta").cast("bigint").alias("df"))
 
     def rejected_records(self) -> DataFrame:
         return self.rejected.read()
 
+    def compact(self, batch_id: int) -> None:
+        """Write snapshots of the state through ``batch_id``."""
+        unit = batch_unit(batch_id)
+        after = batch_id + 1
+        self.snap["pages"].write(
+            unit, self.page_table(before=after).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        )
+        if self.terms:
+            self.snap["tf"].write(unit, self._current_terms(before=after).select("doc_id", "term", "tf", "batch"))
+            self.snap["changes"].write(unit, self.latest_changes(before=after))
+        if self.doc_freq:
+            self.snap["df"].write(unit, self._df_sums(before=after).where(F.col("delta") != 0))
+
     # batches ---------------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         unit = batch_unit(batch_id)
@@ -122,6 +160,8 @@ class PageStreamSink:
                 changed.unpersist()
         finally:
             classified.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
 
     def _write_terms(self, unit: str, batch_id: int, changed: DataFrame) -> None:
         annotated = text.corpus_terms(
@@ -157,11 +197,12 @@ def stream_pages(
     stop_words: DataFrame | None = None,
     terms: bool = False,
     doc_freq: bool = False,
+    compact_every: int = 20,
 ) -> PageStreamSink:
     """Run a stream of dump records (``dump_file``, ``byte_offset``,
     ``record``) into the tables under ``root`` until it has caught up."""
     from quarry.streaming.runner import run_available
 
-    sink = PageStreamSink(spark, root, lexicon, stop_words, terms, doc_freq)
+    sink = PageStreamSink(spark, root, lexicon, stop_words, terms, doc_freq, compact_every)
     run_available(records.select("dump_file", "byte_offset", "record"), sink, checkpoint)
     return sink

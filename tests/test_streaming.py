@@ -47,12 +47,13 @@ def test_page_streams_resume_and_match_batch(spark, odd_tables, dump_slices, scr
 
     def run():
         stream = table_stream(spark, src, max_files_per_trigger=1)
-        return stream_pages(spark, stream, root, ckpt, lex, stop, terms=True, doc_freq=True)
+        return stream_pages(spark, stream, root, ckpt, lex, stop, terms=True, doc_freq=True, compact_every=2)
 
     run()
     _copy_slices(dump_slices, src, names[2:])
     sink = run()
     assert len(sink.page_log.commits()) == 5
+    assert sorted(sink.snap["pages"].commits()) == ["000000000001", "000000000003"]
 
     expected_pages = corpus_plans.dump_latest_pages(spark, odd_tables)
     cols = pages.PAGE_COLUMNS
@@ -80,10 +81,12 @@ def test_page_stream_survives_a_failed_batch(spark, odd_tables, dump_slices, scr
 
     lex = spark.read.parquet(f"{odd_tables}/lemma_lexicon.parquet")
     stop = spark.read.parquet(f"{odd_tables}/stop_words.parquet")
-    failing = Failing(spark, root, lex, stop, terms=True, doc_freq=True)
+    failing = Failing(spark, root, lex, stop, terms=True, doc_freq=True, compact_every=2)
     with pytest.raises(Exception):
         run_available(table_stream(spark, src, max_files_per_trigger=1), failing, ckpt)
-    sink = stream_pages(spark, table_stream(spark, src, max_files_per_trigger=1), root, ckpt, lex, stop, terms=True, doc_freq=True)
+    sink = stream_pages(
+        spark, table_stream(spark, src, max_files_per_trigger=1), root, ckpt, lex, stop, terms=True, doc_freq=True, compact_every=2
+    )
     expected_tf = corpus_plans.term_frequency(spark, odd_tables)
     assert sorted(map(tuple, sink.term_table().collect())) == sorted(map(tuple, expected_tf.collect()))
     expected_df = corpus_plans.document_frequency(spark, odd_tables)
