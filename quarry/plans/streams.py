@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import clustering
 from quarry.plans import cover as cover_plans
 from quarry.plans import traffic as traffic_plans
 from quarry.session import run_dir
@@ -65,9 +64,9 @@ def traffic_stream_label_counts(spark: SparkSession, tables_dir: str) -> DataFra
 def traffic_stream_scoring_with(spark: SparkSession, tables_dir: str, centroids) -> DataFrame:
     """Score the capture-line stream against fixed statistics (fitted once on
     the table) and the given centroids."""
-    from quarry.operators import scaling, traffic
+    from quarry.operators import scaling
 
-    scaler = scaling.fit_scaler(traffic_plans.traffic_numeric_features(spark, tables_dir), traffic.N_FEATURES)
+    scaler = scaling.scaler_from_statistics(traffic_plans.traffic_feature_statistics(spark, tables_dir))
     root = run_dir(spark, "stream-scoring")
     stream = table_stream(spark, table_path(tables_dir, "traffic_lines"))
     sink = traffic_stream.stream_scoring(spark, stream, f"{root}/tables", f"{root}/checkpoint", scaler, centroids)

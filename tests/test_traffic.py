@@ -112,6 +112,9 @@ def test_assign_and_score_given_centroids(spark):
     assert got[(0.0, 0.0)] == (0, 4.0) and got[(100.0, 4.0)] == (1, 4.0) and got[(3.0, 4.0)] == (0, 13.0)
     score = clustering.clustering_score(clustering.assign_clusters(df, cents), 3).first()
     assert (score.k, score.rows, score.score) == (3, 5, (4 * 4 + 13) / 5)
+    table = spark.createDataFrame([(2, cents[2]), (0, cents[0]), (1, cents[1])], "cluster INT, centroid ARRAY<DOUBLE>")
+    from_table = {tuple(r.features): (r.cluster, r.sq_distance) for r in clustering.centroid_distance(df, table).collect()}
+    assert from_table == got
 
 
 def test_kmeans_forced_answer(spark):
