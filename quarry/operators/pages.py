@@ -27,9 +27,9 @@ FIELDS = ["title", "page_id", "revision_id", "rev_timestamp", "text"]
 REASONS = ["missing_title", "missing_page_id", "missing_revision_id", "missing_timestamp", "missing_text"]
 MALFORMED = "malformed"
 # Page and revision ids are decimal integers, surrounding white space ignored.
-INTEGER_PATTERN = r"^\s*([0-9]+)\s*$"
+INTEGER_PATTERN = r"\A\s*([0-9]+)\s*\z"
 # Revision times look like 2025-01-31T12:00:00Z.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 PAGE_COLUMNS = ["doc_id", "revision_id", "rev_timestamp", "title", "text", "dump_file", "byte_offset"]
@@ -130,9 +130,10 @@ def winner_order(ts: Column, revision: Column, dump_file: Column, byte_offset: C
 def latest_pages(valid: DataFrame) -> DataFrame:
     """One row per page id: its current revision, whatever the dump order.
 
-    A hash aggregate with ``min_by`` keeps the winner; partial aggregation
-    picks a winner per task before the shuffle, so a page with many records
-    sends one row per task, not all its records. The result is
+    An aggregate with ``min_by`` keeps the winner (sort-based, since the
+    buffer holds text, and so free to spill); partial aggregation picks a
+    winner per task before the shuffle, so a page with many records sends
+    one row per task, not all its records. The result is
     hash-partitioned by ``doc_id``, which later per-document aggregations
     reuse without another shuffle.
     """
