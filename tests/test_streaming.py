@@ -107,3 +107,25 @@ def test_label_count_stream_resumes(spark, odd_tables, scratch):
     sink = stream_label_counts(spark, table_stream(spark, src, 1), root, ckpt)
     expected = traffic.label_counts(traffic.project_numeric_features(lines))
     assert sorted(map(tuple, sink.label_counts().collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_scoring_stream_resumes_without_duplicates(spark, odd_tables, scratch):
+    from quarry.operators import clustering, scaling
+    from quarry.streaming.traffic import stream_scoring
+
+    lines = spark.read.parquet(f"{odd_tables}/traffic_lines.parquet")
+    good = traffic.project_numeric_features(lines)
+    scaler = scaling.fit_scaler(good, traffic.N_FEATURES)
+    centroids = [r.features for r in scaler.transform(good).orderBy("capture_file", "line_no").limit(5).collect()]
+    slices = os.path.join(scratch, "slices")
+    _split_into_files(lines, slices, 3, ["capture_file", "line_no"])
+    src = os.path.join(scratch, "incoming")
+    names = sorted(os.listdir(slices))
+    root, ckpt = os.path.join(scratch, "tables"), os.path.join(scratch, "ckpt")
+    _copy_slices(slices, src, names[:1])
+    stream_scoring(spark, table_stream(spark, src, 1), root, ckpt, scaler, centroids)
+    _copy_slices(slices, src, names[1:])
+    sink = stream_scoring(spark, table_stream(spark, src, 1), root, ckpt, scaler, centroids)
+    expected = clustering.assign_clusters(scaler.transform(good), centroids).select("capture_file", "line_no", "cluster", "sq_distance")
+    assert sorted(map(tuple, sink.scored_rows().collect())) == sorted(map(tuple, expected.collect()))
+    assert sorted(map(tuple, sink.rejected_lines().collect())) == sorted(map(tuple, traffic.rejected_lines(lines).collect()))
