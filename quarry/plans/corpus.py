@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import pages, text
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 KEEP = ("dump_file", "byte_offset")
 
@@ -74,15 +74,16 @@ def dump_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stop_word_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return text.stop_word_list(read_table(spark, tables_dir, "stop_words"))
+    return text.stop_word_list(_stop(spark, tables_dir))
 
 
 def _lexicon(spark, tables_dir):
-    return read_table(spark, tables_dir, "lemma_lexicon")
+    # Lookup tables are broadcast, so they are read as they are.
+    return read_table(spark, tables_dir, "lemma_lexicon", spread_small=False)
 
 
 def _stop(spark, tables_dir):
-    return read_table(spark, tables_dir, "stop_words")
+    return read_table(spark, tables_dir, "stop_words", spread_small=False)
 
 
 def corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +164,7 @@ def corpus_term_preview_from_paths(
     Only those documents are tokenised: the limit is taken on the merged
     pages (a top-n per task, then one merge), before any text work.
     """
-    records = spark.read.parquet(dump_path)
+    records = spread(spark.read.parquet(dump_path))
     docs = pages.latest_pages(pages.filter_valid_pages(pages.extract_pages(records)))
     first = docs.select("doc_id", "text").orderBy("doc_id").limit(n)
     terms = text.corpus_terms(first, spark.read.parquet(lexicon_path), spark.read.parquet(stop_words_path))

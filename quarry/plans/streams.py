@@ -36,8 +36,8 @@ def stream_term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         tables_dir,
         "stream-tf",
-        lexicon=read_table(spark, tables_dir, "lemma_lexicon"),
-        stop_words=read_table(spark, tables_dir, "stop_words"),
+        lexicon=read_table(spark, tables_dir, "lemma_lexicon", spread_small=False),
+        stop_words=read_table(spark, tables_dir, "stop_words", spread_small=False),
         terms=True,
     )
     return sink.term_table()
@@ -48,8 +48,8 @@ def stream_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
         spark,
         tables_dir,
         "stream-df",
-        lexicon=read_table(spark, tables_dir, "lemma_lexicon"),
-        stop_words=read_table(spark, tables_dir, "stop_words"),
+        lexicon=read_table(spark, tables_dir, "lemma_lexicon", spread_small=False),
+        stop_words=read_table(spark, tables_dir, "stop_words", spread_small=False),
         doc_freq=True,
     )
     return sink.document_frequency()
