@@ -129,3 +129,24 @@ def test_scoring_stream_resumes_without_duplicates(spark, odd_tables, scratch):
     expected = clustering.assign_clusters(scaler.transform(good), centroids).select("capture_file", "line_no", "cluster", "sq_distance")
     assert sorted(map(tuple, sink.scored_rows().collect())) == sorted(map(tuple, expected.collect()))
     assert sorted(map(tuple, sink.rejected_lines().collect())) == sorted(map(tuple, traffic.rejected_lines(lines).collect()))
+
+
+def test_tree_scoring_stream_resumes(spark, odd_tables, scratch):
+    from quarry.operators import classification, cover
+    from quarry.streaming.cover import stream_tree_scoring
+
+    lines = spark.read.parquet(f"{odd_tables}/cover_lines.parquet")
+    points = cover.split_dataset(cover.labeled_features(lines))
+    model = classification.tree_fit(points.where(F.col("split") == "train"), 12, cover.CATEGORICAL, 7, "gini", 5, 40)
+    slices = os.path.join(scratch, "slices")
+    _split_into_files(lines, slices, 3, ["line_id"])
+    src = os.path.join(scratch, "incoming")
+    names = sorted(os.listdir(slices))
+    root, ckpt = os.path.join(scratch, "tables"), os.path.join(scratch, "ckpt")
+    _copy_slices(slices, src, names[:2])
+    stream_tree_scoring(spark, table_stream(spark, src, 1), root, ckpt, model)
+    _copy_slices(slices, src, names[2:])
+    sink = stream_tree_scoring(spark, table_stream(spark, src, 1), root, ckpt, model)
+    expected = classification.tree_predict(model, cover.labeled_features(lines), 12, cover.CATEGORICAL, 7)
+    assert sorted(map(tuple, sink.predictions.read().collect())) == sorted(map(tuple, expected.collect()))
+    assert sink.rejected.read().count() == cover.rejected_lines(lines).count()
