@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number after trimming spaces: optional sign, digits with an optional
-# fraction or a fraction alone, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# fraction or a fraction alone, optional exponent. Anchored with \A and \z
+# where it is used: Java's '$' would also match before a final CR or LF.
+NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def split_fields(line: Column | str) -> Column:
@@ -38,7 +39,7 @@ def once(df, **columns: Column):
 
 def is_number(field: Column) -> Column:
     """True when the field, with surrounding spaces trimmed, is a decimal number."""
-    return F.coalesce(F.trim(field).rlike(NUMBER_PATTERN), F.lit(False))
+    return F.coalesce(F.trim(field).rlike(f"\\A{NUMBER_PATTERN}\\z"), F.lit(False))
 
 
 def to_double(field: Column) -> Column:
@@ -49,13 +50,12 @@ def to_double(field: Column) -> Column:
 # The same test as one pattern over fields joined by U+0001, spaces allowed
 # around each number: one regular-expression match per line instead of one
 # per field.
-_NUMBER_BODY = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _SEP = "\u0001"
 
 
 def all_numbers(fields: Column, width: int) -> Column:
     """True when the array holds exactly ``width`` elements and all are numbers."""
-    item = f" *{_NUMBER_BODY} *"
+    item = f" *{NUMBER_PATTERN} *"
     pattern = f"\\A{item}(?:{_SEP}{item}){{{width - 1}}}\\z"
     return F.coalesce(F.array_join(fields, "\u0001").rlike(pattern) & (F.size(fields) == width), F.lit(False))
 

@@ -7,7 +7,7 @@ from quarry.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="quarry-tests")
+    session = build_session("local[*]", shuffle_partitions=8, app_name="quarry-tests")
     yield session
 
 

@@ -53,6 +53,8 @@ def test_split_fields_of_null_is_null(spark):
         ("inf", False, None),
         ("1e", False, None),
         ("\t1", False, None),
+        ("0\r", False, None),
+        ("0\n", False, None),
         (None, False, None),
     ],
 )

@@ -23,7 +23,7 @@ def jvm_split(line: str) -> list[str]:
 
 
 def py_is_number(s: str) -> bool:
-    return re.fullmatch(NUMBER_PATTERN[1:-1], s.strip(" ")) is not None
+    return re.fullmatch(NUMBER_PATTERN, s.strip(" ")) is not None
 
 
 @settings(max_examples=15, deadline=None)
