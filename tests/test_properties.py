@@ -132,3 +132,25 @@ def test_cover_classification_matches_rules(spark, lines):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_id BIGINT, line STRING")
     got = {r.line_id: (r.reason, r.label, r.features) for r in cover.classify_lines(df).collect()}
     assert got == {i: py_cover(s) for i, s in enumerate(lines)}
+
+
+TEXT = st.text(
+    alphabet=st.sampled_from(list("abcXYZé ÉßΣσςЖж中文字0123456789-'.!? \n\t[]|") + ["́", "\U0001D400", "İ"]),
+    max_size=80,
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(TEXT, min_size=1, max_size=20))
+def test_terms_match_python_statement(spark, texts):
+    from quarry.operators import text
+    from tests import python_corpus as ref
+
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING")
+    lexicon = spark.createDataFrame([("abc", "xyz"), ("σας", "εσύ")], "form STRING, lemma STRING")
+    stop = spark.createDataFrame([("abc",), ("Xyz",)], "word STRING")
+    terms = text.corpus_terms(docs, lexicon, stop, keep_empty=False).where("term IS NOT NULL")
+    got = sorted((r.doc_id, r.sentence_idx, r.token_idx, r.term) for r in terms.collect())
+    lex = {"abc": "xyz", "σας": "εσύ"}
+    expected = sorted((i, si, ti, t) for i, s in enumerate(texts) for si, ti, t in ref.doc_terms(s, lex, {"abc", "Xyz"}))
+    assert got == expected
