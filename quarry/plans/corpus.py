@@ -171,6 +171,28 @@ def corpus_term_preview_from_paths(
     return text.term_frequency_maps(terms)
 
 
+def corpus_term_glance(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFrame:
+    """A cheap look at the start of a dump: term-count maps of the first
+    ``n`` valid page records in dump order (dump file, then byte offset),
+    without merging revisions across dumps.
+
+    Rows with the same (dump_file, byte_offset) are copies of one record, so
+    the first ``n`` distinct keys are chosen (a partially aggregated pass over
+    two small columns, then a top-n), joined back by broadcast (``n`` rows)
+    and their copies dropped. No text is shuffled.
+    """
+    records = read_table(spark, tables_dir, "dump_records")
+    valid = pages.keyed_pages(pages.filter_valid_pages(pages.extract_pages(records)))
+    keys = valid.select("dump_file", "byte_offset").distinct().orderBy("dump_file", "byte_offset").limit(n)
+    first = (
+        valid.join(F.broadcast(keys), ["dump_file", "byte_offset"], "left_semi")
+        .dropDuplicates(["dump_file", "byte_offset"])
+        .select(F.struct("dump_file", "byte_offset", F.col("page_key").alias("doc_id")).alias("doc_id"), "text")
+    )
+    terms = text.corpus_terms(first, _lexicon(spark, tables_dir), _stop(spark, tables_dir))
+    return text.term_frequency_maps(terms).select("doc_id.*", "term_counts")
+
+
 def corpus_term_preview(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFrame:
     from quarry.sources.tables import table_path
 

@@ -76,3 +76,15 @@ def test_corpus_laws(spark, odd_tables):
     for term, est in heavy.items():
         assert abs(est - exact[term]) <= 0.0001 * occurrences and exact[term] >= 0.0005 * occurrences
     assert all(t in heavy for t, n in exact.items() if n >= 0.001 * occurrences)
+
+
+def test_glance_takes_first_distinct_records(spark, odd_tables, parsed):
+    got = corpus.corpus_term_glance(spark, odd_tables).collect()
+    valid = sorted({(f, off) for f, off, _, p in parsed if ref.keyed([(f, off, p)])})
+    assert sorted((r.dump_file, r.byte_offset) for r in got) == valid[:30]
+    lexicon = {r.form: r.lemma for r in spark.read.parquet(f"{odd_tables}/lemma_lexicon.parquet").collect()}
+    stop = {r.word for r in spark.read.parquet(f"{odd_tables}/stop_words.parquet").collect()}
+    texts = {(f, off): p[4] for f, off, _, p in parsed}
+    for r in got:
+        expected = Counter(t for _, _, t in ref.doc_terms(texts[(r.dump_file, r.byte_offset)], lexicon, stop))
+        assert r.term_counts == dict(expected)
