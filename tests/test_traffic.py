@@ -136,3 +136,13 @@ def test_sweep_scores_agree_with_centroids(spark, small_tables):
         assert r.n_centroids == len(c) <= r.k
         d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).min(axis=1)
         assert abs(d.mean() - r.score) <= 1e-9 * max(1.0, d.mean())
+
+
+def test_parse_runs_once_per_line(spark, tables):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plans.traffic_numeric_features(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("split(") == 1 and plan.count("RLIKE") == 1
+    assert "Python" not in plan
