@@ -85,11 +85,25 @@ def confusion_counts(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def tree_summary(model: DecisionTreeClassificationModel, impurity: str, max_depth: int, max_bins: int, train_rows: int) -> dict:
+def declared_categories(frame: DataFrame, col: str = "_vec") -> dict[int, int]:
+    """Categorical positions and arities that a vector column declares."""
+    attrs = frame.schema[col].metadata.get("ml_attr", {}).get("attrs", {})
+    return {int(a["idx"]): int(a["num_vals"]) for a in attrs.get("nominal", [])}
+
+
+def tree_summary(
+    model: DecisionTreeClassificationModel,
+    impurity: str,
+    max_depth: int,
+    max_bins: int,
+    train_rows: int,
+    categorical: Mapping[int, int] | None = None,
+) -> dict:
     """Shape of a fitted tree; ``set_splits`` counts splits on category sets."""
     debug = model.toDebugString
     return {
         "impurity": impurity,
+        "categorical_features": dict(categorical or {}),
         "max_depth": max_depth,
         "max_bins": max_bins,
         "num_classes": model.numClasses,
@@ -103,7 +117,7 @@ def tree_summary(model: DecisionTreeClassificationModel, impurity: str, max_dept
 
 
 TREE_SUMMARY_SCHEMA = (
-    "impurity STRING, max_depth INT, max_bins INT, num_classes INT, num_nodes INT, depth INT, "
+    "impurity STRING, categorical_features MAP<INT,INT>, max_depth INT, max_bins INT, num_classes INT, num_nodes INT, depth INT, "
     "train_rows BIGINT, set_splits INT, feature_importances ARRAY<DOUBLE>, tree STRING"
 )
 

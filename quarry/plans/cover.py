@@ -71,11 +71,15 @@ def cover_tree_fit(spark: SparkSession, tables_dir: str, impurity: str = "gini",
     """One row describing a tree fitted on the train part."""
     points = split_points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = _fit(points, "train", impurity=impurity, depth=max_depth, bins=max_bins)
-        train_rows = _part(points, "train").count()
+        train = classification.to_ml_frame(_part(points, "train"), WIDTH, cover.CATEGORICAL, cover.N_CLASSES)
+        model = classification.tree_fit(
+            train, WIDTH, cover.CATEGORICAL, cover.N_CLASSES, impurity, max_depth, max_bins
+        )
+        train_rows = train.count()
+        declared = classification.declared_categories(train)
     finally:
         points.unpersist()
-    summary = classification.tree_summary(model, impurity, max_depth, max_bins, train_rows)
+    summary = classification.tree_summary(model, impurity, max_depth, max_bins, train_rows, declared)
     return spark.createDataFrame([summary], classification.TREE_SUMMARY_SCHEMA)
 
 
