@@ -196,6 +196,9 @@ SELECT line_id, reason, line FROM classified WHERE reason IS NOT NULL"""
 COVER_KEYED_SPLIT_SQL = "WITH" + _COVER_CTE + """
 SELECT line_id, split FROM points"""
 
+COVER_INGEST_SQL = "WITH" + _COVER_CTE + """
+SELECT line_id, label, features, split FROM points"""
+
 COVER_CLASS_BALANCE_SQL = "WITH" + _COVER_CTE + """
 SELECT split, label, count(*) AS rows FROM points GROUP BY split, label"""
 
