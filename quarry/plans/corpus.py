@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import pages, text
-from quarry.sources.tables import read_table, spread
+from quarry.operators.sketches import heavy_hitters
+from quarry.plans.ingest import merge_dump_files, run_corpus_counts
+from quarry.session import run_dir
+from quarry.sources.tables import read_table, spread, table_path
 
 KEEP = ("dump_file", "byte_offset")
 
@@ -149,8 +152,6 @@ def corpus_approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataF
 
 def corpus_approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy terms and approximate totals from bounded Misra-Gries summaries."""
-    from quarry.operators.sketches import heavy_hitters
-
     terms = corpus_stop_word_filter(spark, tables_dir).select("term")
     return heavy_hitters(terms, "term").select("term", "est_total")
 
@@ -194,8 +195,6 @@ def corpus_term_glance(spark: SparkSession, tables_dir: str, n: int = 30) -> Dat
 
 
 def corpus_term_preview(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFrame:
-    from quarry.sources.tables import table_path
-
     return corpus_term_preview_from_paths(
         spark,
         table_path(tables_dir, "dump_records"),
@@ -208,9 +207,6 @@ def corpus_term_preview(spark: SparkSession, tables_dir: str, n: int = 30) -> Da
 def corpus_term_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the corpus job over the whole dump into a fresh folder; returns
     the written term-frequency table."""
-    from quarry.plans.ingest import run_corpus_counts
-    from quarry.session import run_dir
-
     job = run_corpus_counts(
         spark, _records(spark, tables_dir), _lexicon(spark, tables_dir), _stop(spark, tables_dir), run_dir(spark, "corpus-counts")
     )
@@ -220,9 +216,6 @@ def corpus_term_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dump_page_merge(spark: SparkSession, tables_dir: str, stop_after: int | None = None) -> DataFrame:
     """Merge the dump files one by one, in dump order, into a fresh page
     table; returns the table after the last merge."""
-    from quarry.plans.ingest import merge_dump_files
-    from quarry.session import run_dir
-
     records = _records(spark, tables_dir)
     files = [
         (r["dumped_at"], r["dump_file"])

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import classification, cover
+from quarry.plans.commits import VersionedTable
+from quarry.plans.ingest import COVER_QUARANTINE_SCHEMA, ingest_cover_lines
+from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
 WIDTH = cover.N_MEASUREMENTS + 2
@@ -99,10 +102,6 @@ def cover_tree_grid_search(spark: SparkSession, tables_dir: str, out: str | None
     bad ones (a table under ``out``, by default a fresh folder in the shared
     folder), split the good ones once and score eight trees on the one
     validation part."""
-    from quarry.plans.commits import VersionedTable
-    from quarry.plans.ingest import COVER_QUARANTINE_SCHEMA
-    from quarry.session import run_dir
-
     out = out or run_dir(spark, "tree-grid")
     classified = cover.classify_lines(_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -128,9 +127,6 @@ def cover_tree_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataF
 def cover_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land labelled points with their split part, and the quarantine, into
     a fresh folder; returns the labelled table."""
-    from quarry.plans.ingest import ingest_cover_lines
-    from quarry.session import run_dir
-
     job = ingest_cover_lines(spark, _lines(spark, tables_dir), run_dir(spark, "cover-ingest"))
     return job.points.read().select("line_id", "label", "features", "split")
 

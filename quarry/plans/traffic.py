@@ -3,9 +3,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import clustering, scaling, traffic
+from quarry.plans.commits import VersionedTable
+from quarry.plans.ingest import TRAFFIC_QUARANTINE_SCHEMA, ingest_capture_files
+from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
 
@@ -63,13 +68,6 @@ def traffic_kmeans_sweep(
     """The clustering job: parse the capture lines once, quarantine the bad
     ones (a table under ``out``, by default a fresh folder in the shared
     folder), standardise the good ones once, then fit and score each k."""
-    from pyspark import StorageLevel
-    from pyspark.sql import functions as F
-
-    from quarry.plans.commits import VersionedTable
-    from quarry.plans.ingest import TRAFFIC_QUARANTINE_SCHEMA
-    from quarry.session import run_dir
-
     out = out or run_dir(spark, "kmeans-sweep")
     classified = traffic.classify_lines(_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -85,11 +83,6 @@ def traffic_kmeans_sweep(
 def traffic_ingest(spark: SparkSession, tables_dir: str, stop_after: int | None = None) -> DataFrame:
     """Land every capture file of the table, file by file, into a fresh
     ingest folder; returns the typed feature table."""
-    from pyspark.sql import functions as F
-
-    from quarry.plans.ingest import ingest_capture_files
-    from quarry.session import run_dir
-
     lines = _lines(spark, tables_dir)
     files = [r[0] for r in lines.select("capture_file").distinct().collect()]
     job = ingest_capture_files(
