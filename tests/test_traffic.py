@@ -15,6 +15,7 @@ SQL = {
     "traffic_file_quality": plans.TRAFFIC_FILE_QUALITY_SQL,
     "traffic_feature_statistics": plans.TRAFFIC_FEATURE_STATISTICS_SQL,
     "traffic_standardized_features": plans.TRAFFIC_STANDARDIZED_FEATURES_SQL,
+    "traffic_ingest": plans.TRAFFIC_NUMERIC_FEATURES_SQL,
 }
 
 
