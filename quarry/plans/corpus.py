@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import pages, text
 from quarry.operators.sketches import heavy_hitters
-from quarry.plans.ingest import merge_dump_files, run_corpus_counts
+from quarry.plans.ingest import merge_dump_files, run_corpus_counts, stage_by_file
 from quarry.session import run_dir
 from quarry.sources.tables import read_table, spread, table_path
 
@@ -215,15 +215,17 @@ def corpus_term_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dump_page_merge(spark: SparkSession, tables_dir: str, stop_after: int | None = None) -> DataFrame:
     """Merge the dump files one by one, in dump order, into a fresh page
-    table; returns the table after the last merge."""
-    records = _records(spark, tables_dir)
+    table; returns the table after the last merge.
+
+    The records are first staged once, partitioned by dump file, so each
+    merge reads only its file's records."""
+    root = run_dir(spark, "page-merge")
+    records = stage_by_file(spark, _records(spark, tables_dir), "dump_file", f"{root}/staging")
     files = [
         (r["dumped_at"], r["dump_file"])
         for r in records.groupBy("dump_file").agg(F.max("dumped_at").alias("dumped_at")).collect()
     ]
-    job = merge_dump_files(
-        spark, files, lambda name: records.where(F.col("dump_file") == name), run_dir(spark, "page-merge"), stop_after
-    )
+    job = merge_dump_files(spark, files, lambda name: records.where(F.col("dump_file") == name), root, stop_after)
     return job.page_table()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import clustering, scaling, traffic
 from quarry.plans.commits import VersionedTable
-from quarry.plans.ingest import TRAFFIC_QUARANTINE_SCHEMA, ingest_capture_files
+from quarry.plans.ingest import TRAFFIC_QUARANTINE_SCHEMA, ingest_capture_files, stage_by_file
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
@@ -82,12 +82,14 @@ def traffic_kmeans_sweep(
 
 def traffic_ingest(spark: SparkSession, tables_dir: str, stop_after: int | None = None) -> DataFrame:
     """Land every capture file of the table, file by file, into a fresh
-    ingest folder; returns the typed feature table."""
-    lines = _lines(spark, tables_dir)
+    ingest folder; returns the typed feature table.
+
+    The lines are first staged once, partitioned by capture file, so each
+    file's load reads only that file's rows."""
+    root = run_dir(spark, "traffic-ingest")
+    lines = stage_by_file(spark, _lines(spark, tables_dir), "capture_file", f"{root}/staging")
     files = [r[0] for r in lines.select("capture_file").distinct().collect()]
-    job = ingest_capture_files(
-        spark, files, lambda name: lines.where(F.col("capture_file") == name), run_dir(spark, "traffic-ingest"), stop_after
-    )
+    job = ingest_capture_files(spark, files, lambda name: lines.where(F.col("capture_file") == name), root, stop_after)
     return job.features.read()
 
 

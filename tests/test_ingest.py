@@ -68,3 +68,8 @@ def test_corpus_counts_rerun_replaces(spark, odd_tables, scratch):
     job = run_corpus_counts(spark, records, lex, stop, root)
     assert _rows(job.tf.read()) == _rows(corpus_plans.term_frequency(spark, odd_tables))
     assert _rows(job.df.read()) == _rows(corpus_plans.document_frequency(spark, odd_tables))
+
+
+def test_table_merge_job_stages_by_file_and_equals_latest_pages(spark, odd_tables):
+    merged = corpus_plans.dump_page_merge(spark, odd_tables)
+    assert _rows(merged.select(*pages.PAGE_COLUMNS)) == _rows(corpus_plans.dump_latest_pages(spark, odd_tables))
