@@ -4,7 +4,8 @@
     python -m quarry traffic_kmeans_sweep /data/tables --out /data/results/sweep --master yarn
 
 Without ``--out`` the first rows are printed; with it the result is written
-as parquet.
+as parquet. ``--explain`` prints the formatted physical plan instead. Jobs
+that fit models or write tables do that work before a plan exists.
 """
 
 from __future__ import annotations
@@ -40,13 +41,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as parquet instead of printing it")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--rows", type=int, default=20)
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
     args = parser.parse_args(argv)
 
     from quarry.session import build_session
 
     spark = build_session(args.master)
     result = JOBS[args.job](spark, args.tables_dir)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.rows, truncate=80)

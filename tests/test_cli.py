@@ -12,3 +12,9 @@ def test_writes_a_result(spark, small_tables, scratch):
     out = os.path.join(scratch, "labels")
     main(["traffic_label_counts", small_tables, "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_explain_prints_the_plan(spark, small_tables, capsys):
+    main(["term_frequency", small_tables, "--explain"])
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "BroadcastHashJoin" in out
