@@ -11,14 +11,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import packing, secrets
+from quarry.llm import packing, secret_scan
 from quarry.llm.staging import stage
 from quarry.sources.tables import table_path
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace every secret by its kind; all documents stay."""
-    return secrets.with_secrets_redacted(docs)
+    return secret_scan.with_secrets_redacted(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, packing, secrets, sharding, urls
+from quarry.llm import chat, decontamination, near_duplicates, packing, secret_scan, sharding, urls
 from quarry.sources.tables import table_path
 
 URL_RULES = [
@@ -90,6 +90,17 @@ def _span_digest(spans: Column, kinds: list[str]) -> dict[str, Column]:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind and all spans."""
     docs = _table(spark, tables_dir, "documents")
-    found = docs.select("doc_id", secrets.secret_spans(F.col("text")).alias("_spans"))
-    digest = _span_digest(F.col("_spans"), [r.kind for r in secrets.BASE_RULES])
+    found = docs.select("doc_id", secret_scan.secret_spans(F.col("text")).alias("_spans"))
+    digest = _span_digest(F.col("_spans"), [r.kind for r in secret_scan.BASE_RULES])
     return found.select("doc_id", *[c.alias(name) for name, c in digest.items()])
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and which one to keep."""
+    classes = near_duplicates.near_duplicate_classes(_table(spark, tables_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the share found."""
+    return decontamination.contained_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -10,20 +10,21 @@ of a partition can stay partly empty.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 END_OF_TEXT = 1
 PIECES = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, sequence_id long, offset long, token_bytes binary"
-_CACHED_WORDS = 600_000
-_PUNCTUATION = ".,;:!?"
 _POOL = 1024
+_WORDS_AT_ONCE = 1000
 _ROWS_OUT = 1024
 
 
@@ -51,53 +52,61 @@ class Piece(NamedTuple):
         return self._replace(end=at, token_bytes=self.token_bytes[: 4 * size]), self._replace(start=at, token_bytes=self.token_bytes[4 * size :])
 
 
-def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
-    """Text to little-endian 32-bit ids, with the ids of each word kept.
+class BatchEncoder:
+    """Texts to token ids, encoding each distinct word of a batch once.
 
-    For tokenizers that drop white space and never join characters across it.
+    For tokenizers that ignore case, drop white space, never join characters
+    across it, and part letters from punctuation.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    import tokenizers
-
-    # A Python worker runs many tasks, each with its own copy of this module,
-    # so what it has learnt is kept with the tokenizer library.
-    kept = tokenizers.__dict__.setdefault("_word_ids", {})
-    if tokenizer_json not in kept:
-        kept.clear()
-        kept[tokenizer_json] = tokenizers.Tokenizer.from_str(tokenizer_json), {}
-    tokenizer, known = kept[tokenizer_json]
-
-    def learn(texts: set[str]) -> None:
-        new = [t for t in texts if t not in known]
-        for text, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[text] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def learn_words(words: set[str]) -> None:
-        """Letters and the punctuation after them are separate tokens, and case
-        doesn't count, so most new words are made of known parts."""
-        parts, whole = {}, set()
-        for word in words:
-            letters = word.rstrip(_PUNCTUATION)
-            if letters.isalpha() and "Σ" not in letters:  # its lower case depends on its place
-                parts[word] = letters.lower(), word[len(letters) :]
-            else:
-                whole.add(word)
-        learn(whole.union(*parts.values()))
-        for word, (letters, rest) in parts.items():
-            known[word] = known[letters] + known[rest]
-
-    def encode(text: str) -> bytes:
-        # str.split() also splits at these four, which the tokenizer does not.
-        words = text.split() if not any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split(" ")
-        found = list(map(known.get, words))
-        if None in found:
-            if len(known) > _CACHED_WORDS:
-                known.clear()
-            learn_words({w for w in words if w not in known})
-            found = map(known.__getitem__, words)
-        return b"".join(found)
 
-    return encode
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all parts, and where each part's begin and how many they are.
+
+        Parts of letters alone are encoded many at a time: each ends with the
+        first token that carries the end-of-word mark.
+        """
+        in_letters = pc.utf8_is_alpha(parts)
+        letters = parts.filter(in_letters).to_pylist()
+        blocks = [" ".join(letters[i : i + _WORDS_AT_ONCE]) for i in range(0, len(letters), _WORDS_AT_ONCE)]
+        encoded = self.tokenizer.encode_batch_fast(blocks, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), dtype="<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(letters):
+            raise ValueError("the tokenizer parts words of letters, or doesn't mark their ends")
+        others = self.tokenizer.encode_batch_fast(parts.filter(pc.invert(in_letters)).to_pylist(), add_special_tokens=False)
+        sizes = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, others), dtype=np.int64, count=len(others))])
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(e.ids for e in others), dtype="<u4")])
+        order = np.concatenate([np.flatnonzero(in_letters), np.flatnonzero(pc.invert(in_letters))])
+        starts, counts = np.zeros(len(parts), dtype=np.int64), np.zeros(len(parts), dtype=np.int64)
+        starts[order], counts[order] = np.cumsum(sizes) - sizes, sizes
+        return ids, starts, counts
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Little-endian 32-bit ids of each text in turn."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        # A text that ends in white space gives an empty last word, without ids.
+        distinct = split.flatten().dictionary_encode()
+        words = distinct.dictionary
+        letters = pc.utf8_rtrim(words, characters=".,;:!?")
+        letters = pc.if_else(pc.utf8_is_alpha(letters), letters, words)
+        rests = [word[len(part) :] for word, part in zip(words.to_pylist(), letters.to_pylist())]
+        parts = pa.chunked_array([letters, pa.array(rests, pa.string())]).combine_chunks().dictionary_encode()
+        ids, starts, sizes = self._encode_parts(parts.dictionary)
+        word_parts = parts.indices.to_numpy().reshape(2, -1).T
+        places, offsets = distinct.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
+        for begin, end in zip(offsets[:-1], offsets[1:]):
+            used = word_parts[places[begin:end]].ravel()
+            counts = sizes[used]
+            shift = starts[used] - (np.cumsum(counts) - counts)
+            yield ids[np.repeat(shift, counts) + np.arange(counts.sum())]
 
 
 def pack_pieces(pieces: Iterator[Piece], limits: Limits, least_cut: int = 32, pool_size: int = _POOL) -> Iterator[list[Piece]]:
@@ -147,6 +156,12 @@ def pack_pieces(pieces: Iterator[Piece], limits: Limits, least_cut: int = 32, po
             yield sequence
 
 
+def _rows_out(rows: list[tuple]) -> pa.RecordBatch:
+    *numbers, token_bytes = zip(*rows)
+    names = [c.split()[0] for c in PIECES.split(", ")]
+    return pa.RecordBatch.from_arrays([*(pa.array(n, pa.int64()) for n in numbers), pa.array(token_bytes, pa.binary())], names)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_json: str, limits: Limits = Limits(), id_column: str = "doc_id", text_column: str = "text", prompt_column: str | None = None
 ) -> DataFrame:
@@ -161,23 +176,22 @@ def pack_documents(
     """
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = word_encoder(shipped.value)
-        end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = BatchEncoder(shipped.value)
+        end = np.array([END_OF_TEXT], dtype="<u4")
+        step = min(limits.tokens, limits.loss_tokens)
 
         def pieces() -> Iterator[Piece]:
             for batch in batches:
-                for doc, prompt, text in zip(batch["doc"], batch["prompt"], batch["text"]):
-                    head = encode(prompt)
-                    ids = head + encode(text) + end
-                    size = len(ids) // 4
-                    step = min(limits.tokens, limits.loss_tokens)
-                    for at in range(0, size, step):
-                        yield Piece(doc, at, min(at + step, size), len(head) // 4, size, ids[4 * at : 4 * (at + step)])
+                doc_ids, prompts, texts = batch.columns
+                for doc, head, body in zip(doc_ids.to_pylist(), encode(prompts), encode(texts)):
+                    ids = np.concatenate([head, body, end])
+                    for at in range(0, len(ids), step):
+                        part = ids[at : at + step]
+                        yield Piece(doc, at, at + len(part), len(head), len(ids), part.tobytes())
 
         first = TaskContext.get().partitionId() << 32
         rows: list[tuple] = []
-        columns = [c.split()[0] for c in PIECES.split(", ")]
         for number, sequence in enumerate(pack_pieces(pieces(), limits)):
             offset = 0
             for p in sequence:
@@ -185,11 +199,11 @@ def pack_documents(
                 rows.append((p.doc, p.start, length, p.loss(), p.doc_tokens, first + number, offset, p.token_bytes))
                 offset += length
             if len(rows) >= _ROWS_OUT:
-                yield pd.DataFrame(rows, columns=columns)
+                yield _rows_out(rows)
                 rows = []
         if rows:
-            yield pd.DataFrame(rows, columns=columns)
+            yield _rows_out(rows)
 
     prompt = F.coalesce(F.col(prompt_column), F.lit("")) if prompt_column else F.lit("")
-    read = docs.select(F.col(id_column).alias("doc"), prompt.alias("prompt"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    return read.mapInPandas(pack, PIECES)
+    read = docs.select(F.col(id_column).cast("long").alias("doc"), prompt.alias("prompt"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    return read.mapInArrow(pack, PIECES)
