@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, decontamination, near_duplicates, packing, secret_scan, sharding, urls
+from quarry.llm import chat, decontamination, embeddings, near_duplicates, packing, personal_data, secret_scan, sharding, toxicity, urls
 from quarry.sources.tables import table_path
 
 URL_RULES = [
@@ -104,3 +104,31 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with the share found."""
     return decontamination.contained_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+TOXIC_FROM = 0.3
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is held out of training."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, and which one to keep."""
+    classes = embeddings.embedding_classes(_table(spark, tables_dir, "embeddings"))
+    return classes.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans."""
+    docs = _table(spark, tables_dir, "documents")
+    tagger = personal_data.fit_tagger(docs)
+    found = docs.select("doc_id", personal_data.personal_spans(F.col("text"), tagger).alias("_spans"))
+    return found.select("doc_id", *[c.alias(name) for name, c in _span_digest(F.col("_spans"), list(personal_data.KINDS)).items()])

@@ -33,6 +33,7 @@ COORDINATES = 64
 LEAST_MATCHES = 32
 LEADER_ROUNDS = 2
 BLOCK = 1024
+FILTER_BITS = 1 << 23
 SIMILARITY_PERCENT = 75
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -82,18 +83,37 @@ def _distinct_lists(lists: DataFrame) -> DataFrame:
     return lists.join(chosen, "key")
 
 
+def _id_filter(nodes: DataFrame) -> np.ndarray:
+    """A bit array of fixed size with a bit set for every node's hash."""
+    bit = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    set_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))
+    words = nodes.groupBy(F.floor(bit / 64).alias("word")).agg(F.bit_or(set_bit).alias("bits"))
+    found = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    for word, bits in words.collect():
+        found[word] = bits
+    return np.unpackbits(found.view(np.uint8), bitorder="little").astype(bool)
+
+
 def _shingle_table(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Full shingle sets of the documents whose id is in ``nodes`` (node)."""
+    """Full shingle sets of the documents whose id is in ``nodes`` (node).
+
+    A bit array drops most other documents where they are read, so that few
+    sets and no texts are shuffled; the join then decides.
+    """
+    shipped = docs.sparkSession.sparkContext.broadcast(np.packbits(_id_filter(nodes)))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(shipped.value).astype(bool)
         for batch in batches:
+            batch = batch.filter(pa.array(wanted[batch["bit"].to_numpy()]))
             sets = list(shingle_sets(batch["text"]))
             offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, dtype=np.int64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(offsets, flat)], ["node", "shingles"])
 
-    chosen = docs.select(F.col("doc_id").cast("long"), "text").join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    return chosen.mapInArrow(collect, "node long, shingles array<long>")
+    doc_id = F.col("doc_id").cast("long")
+    read = docs.select(doc_id.alias("doc_id"), "text", F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)).alias("bit"))
+    return read.mapInArrow(collect, "node long, shingles array<long>").join(nodes, "node", "left_semi")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -201,5 +221,8 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY_PERCENT, l
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, that with the smallest id."""
-    kept = near_duplicate_classes(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(stage(kept, "kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    classes = stage(near_duplicate_classes(docs), "classes")
+    dropped = stage(classes.where("doc_id <> component_id").select("doc_id").distinct(), "dropped")
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    repeated = classes.groupBy("doc_id").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
