@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORDS = 5
+_TEXTS_AT_ONCE = 1000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -25,8 +26,14 @@ def shingle_sets(texts: pa.Array, size: int = WORDS) -> Iterator[np.ndarray]:
 
     A-Z count as lower case and words end at ASCII white space. A text with
     fewer than ``size`` words has its whole sequence as its one shingle; a text
-    without words, or a null, has none.
+    without words, or a null, has none. Only ``_TEXTS_AT_ONCE`` texts are held
+    as words at a time.
     """
+    for at in range(0, len(texts), _TEXTS_AT_ONCE):
+        yield from _shingle_sets(texts.slice(at, _TEXTS_AT_ONCE), size)
+
+
+def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     distinct = split.flatten().dictionary_encode()
     forms = distinct.dictionary.to_numpy(zero_copy_only=False)
