@@ -20,7 +20,8 @@ def split_fields(line: Column | str) -> Column:
     """
     line = F.col(line) if isinstance(line, str) else line
     # One trailing CR goes, then every trailing comma before it.
-    stripped = F.regexp_replace(line, r",*\r?\z", "")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    stripped = F.rtrim(without_return, F.lit(","))
     only_commas = (stripped == "") & ~line.isin("", "\r")
     return F.when(only_commas, F.array().cast("array<string>")).otherwise(F.split(stripped, ",", -1))
 

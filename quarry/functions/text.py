@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 # Sentences are maximal runs of characters other than '.', '!' and '?'.
 SENTENCE_PATTERN = r"[^.!?]+"
 # Tokens are runs of letters, marks and digits, optionally joined by hyphens.
-TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+(?:-[\p{L}\p{M}\p{N}]+)*"
+# The quantifiers never give back what they took, so that a chain of any
+# length needs no recursion in the JVM's matcher.
+TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]++(?:-[\p{L}\p{M}\p{N}]++)*+"
 # Only letters of the Basic Multilingual Plane, tested per UTF-16 unit.
 BMP_LETTERS_PATTERN = r"\A[\p{L}&&[\x{0}-\x{FFFF}]]*\z"
 

@@ -42,11 +42,18 @@ def extract_pages(records: DataFrame, record_col: str = "record", keep: tuple[st
     '' and a missing one null. ``is_corrupt`` marks records that are not
     well-formed XML, whose five fields are then null. One row per input row.
     """
+    # The parser stops at the end of the root element; only white space and
+    # comments may follow.
+    record = F.col(record_col)
+    end = F.instr(record, "</page")
+    rest = F.substring(record, end + len("</page"), F.length(record))
+    trailing = (end > 0) & ~rest.rlike(r"(?s)\A\s*+>\s*+(?:<!--.*?-->\s*+)*+\z")
     parsed = records.select(
         *keep,
+        trailing.alias("_trailing"),
         F.inline(F.array(F.from_xml(F.col(record_col), PAGE_SCHEMA, PAGE_XML_OPTIONS))),
     )
-    bad = F.col("_corrupt_record").isNotNull()
+    bad = F.col("_corrupt_record").isNotNull() | F.coalesce("_trailing", F.lit(False))
     last = F.try_element_at(F.col("revision"), F.lit(-1))
     values = {
         "title": F.col("title"),

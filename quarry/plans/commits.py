@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -78,7 +79,9 @@ class CommittedTable:
         if self.is_committed(unit):
             return False
         attempt = uuid.uuid4().hex
-        writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists")
+        # Column metadata, such as category counts, is stored with the files.
+        columns = [F.col(f.name).alias(f.name, metadata=f.metadata) for f in self.schema.fields]
+        writer = df.select(*columns).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._data_path(unit, attempt))

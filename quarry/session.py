@@ -15,21 +15,26 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "quarry") -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
-    spark = (
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "quarry") -> SparkSession:
+    """A session with adaptive execution on and the web UI off.
+
+    Without ``shuffle_partitions`` a local session uses 8 and a cluster keeps
+    its own setting.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    if shuffle_partitions or master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
+    spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
