@@ -25,6 +25,8 @@ END_OF_TEXT = 1
 PIECES = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, sequence_id long, offset long, token_bytes binary"
 _POOL = 1024
 _WORDS_AT_ONCE = 1000
+# Words of these letters stay letters in any normal form and in lower case.
+_LETTERS = r"^[a-zÀ-ÖØ-öø-ÿ]+$"
 _ROWS_OUT = 1024
 
 
@@ -73,7 +75,7 @@ class BatchEncoder:
         Parts of letters alone are encoded many at a time: each ends with the
         first token that carries the end-of-word mark.
         """
-        in_letters = pc.utf8_is_alpha(parts)
+        in_letters = pc.match_substring_regex(parts, _LETTERS)
         letters = parts.filter(in_letters).to_pylist()
         blocks = [" ".join(letters[i : i + _WORDS_AT_ONCE]) for i in range(0, len(letters), _WORDS_AT_ONCE)]
         encoded = self.tokenizer.encode_batch_fast(blocks, add_special_tokens=False)
@@ -96,17 +98,24 @@ class BatchEncoder:
         distinct = split.flatten().dictionary_encode()
         words = distinct.dictionary
         letters = pc.utf8_rtrim(words, characters=".,;:!?")
-        letters = pc.if_else(pc.utf8_is_alpha(letters), letters, words)
+        letters = pc.if_else(pc.match_substring_regex(letters, _LETTERS), letters, words)
         rests = [word[len(part) :] for word, part in zip(words.to_pylist(), letters.to_pylist())]
         parts = pa.chunked_array([letters, pa.array(rests, pa.string())]).combine_chunks().dictionary_encode()
         ids, starts, sizes = self._encode_parts(parts.dictionary)
         word_parts = parts.indices.to_numpy().reshape(2, -1).T
+        ids = _gather(ids, starts[word_parts.ravel()], sizes[word_parts.ravel()])
+        sizes = sizes[word_parts].sum(axis=1)
+        starts = np.cumsum(sizes) - sizes
         places, offsets = distinct.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
         for begin, end in zip(offsets[:-1], offsets[1:]):
-            used = word_parts[places[begin:end]].ravel()
-            counts = sizes[used]
-            shift = starts[used] - (np.cumsum(counts) - counts)
-            yield ids[np.repeat(shift, counts) + np.arange(counts.sum())]
+            used = places[begin:end]
+            yield _gather(ids, starts[used], sizes[used])
+
+
+def _gather(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``ids`` from each start on, as many as its count, in a row."""
+    ends = np.cumsum(counts)
+    return ids[np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 def pack_pieces(pieces: Iterator[Piece], limits: Limits, least_cut: int = 32, pool_size: int = _POOL) -> Iterator[list[Piece]]:
