@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
-_BLOCK = 1 << 22
+_BLOCK = 1 << 18
 _MOST_STRINGS = 64
 
 
