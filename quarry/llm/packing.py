@@ -27,6 +27,7 @@ _POOL = 1024
 _WORDS_AT_ONCE = 1000
 # Words of these letters stay letters in any normal form and in lower case.
 _LETTERS = r"^[a-zÀ-ÖØ-öø-ÿ]+$"
+_LETTERS_AND_REST = r"^(?P<letters>[a-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[.,;:!?]*)$"
 _ROWS_OUT = 1024
 
 
@@ -76,9 +77,10 @@ class BatchEncoder:
         first token that carries the end-of-word mark.
         """
         in_letters = pc.match_substring_regex(parts, _LETTERS)
-        letters = parts.filter(in_letters).to_pylist()
-        blocks = [" ".join(letters[i : i + _WORDS_AT_ONCE]) for i in range(0, len(letters), _WORDS_AT_ONCE)]
-        encoded = self.tokenizer.encode_batch_fast(blocks, add_special_tokens=False)
+        letters = parts.filter(in_letters)
+        bounds = pa.array([*range(0, len(letters), _WORDS_AT_ONCE), len(letters)], pa.int32())
+        blocks = pc.binary_join(pa.ListArray.from_arrays(bounds, letters), " ")
+        encoded = self.tokenizer.encode_batch_fast(blocks.to_pylist(), add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), dtype="<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(letters):
@@ -97,10 +99,9 @@ class BatchEncoder:
         # A text that ends in white space gives an empty last word, without ids.
         distinct = split.flatten().dictionary_encode()
         words = distinct.dictionary
-        letters = pc.utf8_rtrim(words, characters=".,;:!?")
-        letters = pc.if_else(pc.match_substring_regex(letters, _LETTERS), letters, words)
-        rests = [word[len(part) :] for word, part in zip(words.to_pylist(), letters.to_pylist())]
-        parts = pa.chunked_array([letters, pa.array(rests, pa.string())]).combine_chunks().dictionary_encode()
+        cut = pc.extract_regex(words, _LETTERS_AND_REST)
+        letters, rests = pc.coalesce(pc.struct_field(cut, "letters"), words), pc.struct_field(cut, "rest").fill_null("")
+        parts = pa.chunked_array([letters, rests]).combine_chunks().dictionary_encode()
         ids, starts, sizes = self._encode_parts(parts.dictionary)
         word_parts = parts.indices.to_numpy().reshape(2, -1).T
         ids = _gather(ids, starts[word_parts.ravel()], sizes[word_parts.ravel()])
@@ -183,10 +184,10 @@ def pack_documents(
     loss. A null or empty text is its end token alone; repeated rows are packed
     each; an empty table gives an empty result. Other columns are ignored.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shipped = docs.sparkSession.sparkContext.broadcast(BatchEncoder(tokenizer_json))  # a worker loads it once for all its tasks
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = BatchEncoder(shipped.value)
+        encode = shipped.value
         end = np.array([END_OF_TEXT], dtype="<u4")
         step = min(limits.tokens, limits.loss_tokens)
 
