@@ -35,6 +35,7 @@ LEADER_ROUNDS = 2
 BLOCK = 1024
 FILTER_BITS = 1 << 23
 SIMILARITY_PERCENT = 75
+_ROWS_OUT = 1000  # rows whose shingle sets are held at a time
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -104,12 +105,14 @@ def _shingle_table(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(shipped.value).astype(bool)
-        for batch in batches:
-            batch = batch.filter(pa.array(wanted[batch["bit"].to_numpy()]))
-            sets = list(shingle_sets(batch["text"]))
-            offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(offsets, flat)], ["node", "shingles"])
+        for whole in batches:
+            for at in range(0, len(whole), _ROWS_OUT):
+                batch = whole.slice(at, _ROWS_OUT)
+                batch = batch.filter(pa.array(wanted[batch["bit"].to_numpy()]))
+                sets = list(shingle_sets(batch["text"]))
+                offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, dtype=np.int64)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(offsets, flat)], ["node", "shingles"])
 
     doc_id = F.col("doc_id").cast("long")
     read = docs.select(doc_id.alias("doc_id"), "text", F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)).alias("bit"))
