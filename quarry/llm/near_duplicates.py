@@ -137,10 +137,14 @@ def _open_lists(lists: DataFrame, components: DataFrame | None) -> DataFrame:
 
 
 def _leader_pairs(lists: DataFrame, components: DataFrame | None, draw: int) -> DataFrame:
-    """Each list's leader with the list's nodes of other components."""
-    open_lists = _open_lists(lists, components)
-    leaders = open_lists.groupBy("key").agg(
-        F.min(F.struct(F.xxhash64("node", "key", F.lit(draw)).alias("order"), "node", "component")).alias("leader")
+    """Each list's leader with the list's nodes of other components.
+
+    Both sides are written before they are joined, so that a long list is
+    pre-aggregated in many tasks and its join can be split.
+    """
+    open_lists = stage(_open_lists(lists, components), "open-lists")
+    leaders = stage(
+        open_lists.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", "key", F.lit(draw)).alias("order"), "node", "component")).alias("leader")), "leaders"
     )
     pairs = open_lists.join(leaders, "key").where("component <> leader.component")
     return pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
