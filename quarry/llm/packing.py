@@ -80,7 +80,8 @@ class BatchEncoder:
         letters = parts.filter(in_letters)
         bounds = pa.array([*range(0, len(letters), _WORDS_AT_ONCE), len(letters)], pa.int32())
         blocks = pc.binary_join(pa.ListArray.from_arrays(bounds, letters), " ")
-        encoded = self.tokenizer.encode_batch_fast(blocks.to_pylist(), add_special_tokens=False)
+        # One block at a time: the tokenizer's own results are many times larger than the ids.
+        encoded = (self.tokenizer.encode_batch_fast([block], add_special_tokens=False)[0] for block in blocks.to_pylist())
         ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), dtype="<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(letters):
