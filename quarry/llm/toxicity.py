@@ -201,8 +201,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         characters, weights, slope, offset = shipped.value
         restore = restorer(characters)
         of_word: dict[str, tuple[int, ...]] = {}
@@ -216,7 +216,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             return found
 
         for batch in batches:
-            evidence = [_evidence({f for w in restored_words(t, restore) for f in known(w)}, weights) for t in batch]
-            yield pd.Series(1 / (1 + np.exp(-(slope * np.array(evidence, dtype=float) + offset))))
+            # One text at a time becomes a Python string, not the whole batch.
+            evidence = [_evidence({f for w in restored_words(t.as_py(), restore) for f in known(w)}, weights) for t in batch]
+            yield pa.array(1 / (1 + np.exp(-(slope * np.array(evidence, dtype=float) + offset))))
 
     return docs.withColumn("toxicity", score(F.coalesce("text", F.lit(""))))
