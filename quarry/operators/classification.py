@@ -122,6 +122,55 @@ TREE_SUMMARY_SCHEMA = (
 )
 
 
+def tree_nodes(saved: DataFrame) -> DataFrame:
+    """The nodes of a saved tree, one row each.
+
+    ``saved`` is the node table that ``pyspark.ml`` writes with a model. The
+    root is node 1 and node n has the children 2n and 2n + 1. Only the tree's
+    shape, three numbers a node, passes through the driver, which held the
+    whole tree to fit it.
+    """
+    numbers = {0: 1}
+    for node, left, right in saved.select("id", "leftChild", "rightChild").orderBy("id").toLocalIterator():
+        if left >= 0:  # a parent's id is smaller than its children's
+            numbers[left], numbers[right] = 2 * numbers[node], 2 * numbers[node] + 1
+    numbered = saved.sparkSession.createDataFrame(
+        [(i, n, n.bit_length() - 1) for i, n in numbers.items()], "id INT, node_id BIGINT, depth INT"
+    )
+    inner, split = F.col("leftChild") >= 0, F.col("split")
+    in_sets = split["numCategories"] >= 0
+    return saved.join(numbered, "id").select(
+        "node_id",
+        "depth",
+        F.when(inner, split["featureIndex"]).alias("split_feature"),
+        F.when(inner & ~in_sets, F.get(split["leftCategoriesOrThreshold"], 0)).alias("threshold"),
+        F.when(inner & in_sets, F.sort_array(split["leftCategoriesOrThreshold"].cast("array<int>"))).alias("left_categories"),
+        F.col("rawCount").alias("rows"),
+        "prediction",
+    )
+
+
+def class_scores(predictions: DataFrame, n_classes: int) -> DataFrame:
+    """Per label, also those without rows: rows that have it, rows predicted
+    as it, rows that are both, precision and recall (null without a divisor)."""
+    n, hit = F.col("rows"), F.col("label") == F.col("prediction")
+    none = F.lit(0).cast("bigint")
+    sides = F.array(
+        F.struct(F.col("label").alias("label"), n.alias("test_rows"), none.alias("predicted_rows"), F.when(hit, n).otherwise(none).alias("correct")),
+        F.struct(F.col("prediction").alias("label"), none.alias("test_rows"), n.alias("predicted_rows"), none.alias("correct")),
+    )
+    counts = ["test_rows", "predicted_rows", "correct"]
+    found = confusion_counts(predictions).select(F.inline(sides)).groupBy("label").agg(*[F.sum(c).alias(c) for c in counts])
+    labels = predictions.sparkSession.range(n_classes).select(F.col("id").cast("double").alias("label"))
+    filled = labels.join(found, "label", "left").fillna(0, counts)
+    return filled.select(
+        "label",
+        *counts,
+        F.try_divide("correct", "predicted_rows").alias("precision"),
+        F.try_divide("correct", "test_rows").alias("recall"),
+    )
+
+
 def tree_grid_search(
     train: DataFrame,
     validation: DataFrame,

@@ -134,6 +134,15 @@ def winner_order(ts: Column, revision: Column, dump_file: Column, byte_offset: C
     )
 
 
+def first_page_keys(valid: DataFrame, n: int) -> DataFrame:
+    """(dump_file, byte_offset) of the current record of the ``n`` pages with
+    the smallest ids. Only keys are shuffled, no titles or texts."""
+    order = winner_order(F.col("rev_ts"), F.col("revision_key"), F.col("dump_file"), F.col("byte_offset"))
+    current = keyed_pages(valid).groupBy("page_key").agg(F.min(order).alias("_current"))
+    first = current.orderBy("page_key").limit(n)
+    return first.select(F.col("_current.file").alias("dump_file"), F.col("_current.offset").alias("byte_offset"))
+
+
 def latest_pages(valid: DataFrame) -> DataFrame:
     """One row per page id: its current revision, whatever the dump order.
 

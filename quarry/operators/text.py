@@ -148,6 +148,23 @@ def document_frequency(tf: DataFrame) -> DataFrame:
     return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
+def term_weights(tf: DataFrame, n_docs: int) -> DataFrame:
+    """Each term frequency with ``weight`` = tf * ln(n_docs / df): how much
+    the term sets its document apart, 0 for a term that all documents hold."""
+    weight = F.col("tf") * F.ln(F.lit(n_docs) / F.col("df"))
+    return tf.join(document_frequency(tf), "term").select(
+        "doc_id", "term", "tf", "df", F.lit(n_docs).cast("bigint").alias("n_docs"), weight.alias("weight")
+    )
+
+
+def keywords(weights: DataFrame, n: int = 10) -> DataFrame:
+    """Each document's ``n`` heaviest terms as (doc_id, rank, term, weight);
+    weights equal to 9 decimals are ties and go by term."""
+    order = Window.partitionBy("doc_id").orderBy(F.round("weight", 9).desc(), "term")
+    ranked = weights.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select("doc_id", "rank", "term", "weight")
+
+
 def term_totals(tf: DataFrame) -> DataFrame:
     """Each term's total count over the corpus and its document frequency."""
     return tf.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
@@ -188,3 +205,15 @@ def approx_vocabulary_size(tf: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("term", rsd).cast("bigint").alias("approx_terms"),
         F.coalesce(F.sum("tf"), F.lit(0)).cast("bigint").alias("occurrences"),
     )
+
+
+def approx_top_terms(terms: DataFrame, share: float = 0.00075, tracked: int = 100_000) -> DataFrame:
+    """(term, est_total) of the terms that make up at least ``share`` of all
+    rows, from a summary of at most ``tracked`` terms.
+
+    An estimate is off by less than 4 / ``tracked`` of the row count, so only
+    terms that close to the limit may be reported or left out wrongly."""
+    most = int(1.1 / share) + 1  # no more terms can have such a share
+    top = F.call_function("approx_top_k", F.col("term"), F.lit(most), F.lit(tracked))
+    found = terms.agg(F.count("term").alias("n"), top.alias("top")).select("n", F.inline("top"))
+    return found.where(F.col("count") >= share * F.col("n")).select(F.col("item").alias("term"), F.col("count").alias("est_total"))

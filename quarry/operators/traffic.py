@@ -15,6 +15,7 @@ from quarry.functions.fields import all_numbers, doubles_at, once, split_fields
 
 WIDTH = 42
 N_FEATURES = 38
+TEXT_FIELDS = (1, 2, 3)  # protocol, service, flag
 REASON_WIDTH = "width"
 REASON_NUMBER = "number"
 
@@ -57,6 +58,22 @@ def project_numeric_features(lines: DataFrame, keep: tuple[str, ...] = ("capture
     return classify_lines(lines).where(F.col("reason").isNull()).select(*keep, "label", "features")
 
 
+def encoded_features(classified: DataFrame, keep: tuple[str, ...] = ("capture_file", "line_no")) -> tuple[DataFrame, int]:
+    """Good lines with the text fields added to ``features`` as indicators,
+    and the width of these vectors.
+
+    ``classified`` comes from ``classify_lines``. Each text that a field has in
+    any good line gets one position, 1.0 in the rows that have it. The texts are
+    gathered first; they are as many as the positions they add to every vector.
+    """
+    texts = {f"_text{i}": F.split_part("line", F.lit(","), F.lit(i + 1)) for i in TEXT_FIELDS}
+    good = classified.where(F.col("reason").isNull()).select(*keep, "label", "features", *[c.alias(n) for n, c in texts.items()])
+    found = good.agg(*[F.collect_set(name).alias(name) for name in texts]).first()
+    indicators = [(F.col(name) == F.lit(value)).cast("double") for name in texts for value in sorted(found[name])]
+    encoded = F.concat("features", F.array(*indicators).cast("array<double>"))
+    return good.select(*keep, "label", encoded.alias("features")), N_FEATURES + len(indicators)
+
+
 def rejected_lines(lines: DataFrame, keep: tuple[str, ...] = ("capture_file", "line_no")) -> DataFrame:
     """Lines that are not good, with reason 'width' or 'number' and the raw line."""
     return classify_lines(lines).where(F.col("reason").isNotNull()).select(*keep, "reason", "line")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import pages, text
-from quarry.operators.sketches import heavy_hitters
+from quarry.plans.commits import VersionedTable
 from quarry.plans.ingest import merge_dump_files, run_corpus_counts, stage_by_file
 from quarry.session import run_dir
 from quarry.sources.tables import read_table, spread, table_path
@@ -129,6 +129,26 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.document_frequency(term_frequency(spark, tables_dir))
 
 
+def corpus_tf_idf(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the weight of every term of every page, and return the table.
+
+    The term frequencies are written first, as they are read twice. A run with
+    the same ``out`` replaces the table; the default is a fresh folder."""
+    out = out or run_dir(spark, "term-weights")
+    tf = VersionedTable(spark, f"{out}/term_frequency", "doc_id BIGINT, term STRING, tf BIGINT")
+    tf.write(term_frequency(spark, tables_dir))
+    weights = VersionedTable(spark, f"{out}/weights", "doc_id BIGINT, term STRING, tf BIGINT, df BIGINT, n_docs BIGINT, weight DOUBLE")
+    weights.write(text.term_weights(tf.read(), latest_documents(spark, tables_dir).count()))
+    return weights.read()
+
+
+def corpus_page_keywords(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` terms that set each page most apart from the others, with its title."""
+    titles = latest_documents(spark, tables_dir).select("doc_id", "title")
+    found = text.keywords(corpus_tf_idf(spark, tables_dir), n)
+    return found.join(titles, "doc_id").select("doc_id", "rank", "title", "term", "weight")
+
+
 def corpus_term_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.term_totals(term_frequency(spark, tables_dir))
 
@@ -151,9 +171,9 @@ def corpus_approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def corpus_approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Heavy terms and approximate totals from bounded Misra-Gries summaries."""
-    terms = corpus_stop_word_filter(spark, tables_dir).select("term")
-    return heavy_hitters(terms, "term").select("term", "est_total")
+    """Terms that make up about a thousandth of the corpus or more, with
+    approximate totals, in bounded memory."""
+    return text.approx_top_terms(corpus_stop_word_filter(spark, tables_dir))
 
 
 def corpus_term_preview_from_paths(
@@ -162,12 +182,13 @@ def corpus_term_preview_from_paths(
     """The project's main job: term-count maps of the ``n`` corpus documents
     with the smallest ids.
 
-    Only those documents are tokenised: the limit is taken on the merged
-    pages (a top-n per task, then one merge), before any text work.
+    The records are chosen by their keys alone. Then the chosen ones, ``n`` and
+    their copies, are read again with their texts, merged and tokenised.
     """
     records = spread(spark.read.parquet(dump_path))
-    docs = pages.latest_pages(pages.filter_valid_pages(pages.extract_pages(records)))
-    first = docs.select("doc_id", "text").orderBy("doc_id").limit(n)
+    keys = pages.first_page_keys(pages.filter_valid_pages(pages.extract_pages(records)), n)
+    chosen = spark.read.parquet(dump_path).join(F.broadcast(keys), list(KEEP), "left_semi")
+    first = pages.latest_pages(pages.filter_valid_pages(pages.extract_pages(chosen))).select("doc_id", "text")
     terms = text.corpus_terms(first, spark.read.parquet(lexicon_path), spark.read.parquet(stop_words_path))
     return text.term_frequency_maps(terms)
 

@@ -116,6 +116,31 @@ def cover_tree_grid_search(spark: SparkSession, tables_dir: str, out: str | None
         classified.unpersist()
 
 
+def cover_tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nodes of a gini / 20 / 100 tree fitted on the train part."""
+    path = run_dir(spark, "tree")
+    _fit(split_points(spark, tables_dir), "train").save(path)
+    return classification.tree_nodes(spark.read.parquet(f"{path}/data"))
+
+
+def cover_best_tree_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Choose the best of the eight trees, refit it on train plus validation,
+    save it and judge it class by class on the test part.
+
+    The tree is saved as ``tree`` and the bad lines as ``quarantine`` under
+    ``out``, a new folder (by default in the shared folder). Load the tree with
+    ``DecisionTreeClassificationModel.load``."""
+    out = out or run_dir(spark, "best-tree")
+    best = cover_tree_grid_search(spark, tables_dir, out).orderBy(F.desc("rank")).first()
+    points = split_points(spark, tables_dir)
+    model = _fit(points, "train", "validation", impurity=best["impurity"], depth=best["max_depth"], bins=best["max_bins"])
+    model.save(f"{out}/tree")
+    predicted = classification.tree_predict(model, _part(points, "test"), WIDTH, cover.CATEGORICAL, cover.N_CLASSES)
+    choice = [F.lit(best[c]).alias(c) for c in ("impurity", "max_depth", "max_bins")]
+    scores = classification.class_scores(predicted, cover.N_CLASSES)
+    return scores.select("label", *choice, "test_rows", "predicted_rows", "correct", "precision", "recall")
+
+
 def cover_tree_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit gini / 20 / 100 on train plus validation; accuracy on test."""
     points = split_points(spark, tables_dir)

@@ -13,6 +13,8 @@ from quarry.plans.ingest import TRAFFIC_QUARANTINE_SCHEMA, ingest_capture_files,
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
+ORDER = ("capture_file", "line_no")
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "traffic_lines")
@@ -80,6 +82,51 @@ def traffic_kmeans_sweep(
         classified.unpersist()
 
 
+def traffic_kmeans_given_start(spark: SparkSession, tables_dir: str, k: int = 100, rounds: int = 20) -> DataFrame:
+    """Clusters after ``rounds`` rounds from the first ``k`` distinct records,
+    so that the result doesn't depend on chance."""
+    data = traffic_standardized_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        start = clustering.first_vectors(data, k, ORDER)
+        costs = clustering.cluster_costs(data, clustering.kmeans_rounds(data, start, rounds))
+        return spark.createDataFrame(costs.collect(), costs.schema)  # k rows
+    finally:
+        data.unpersist()
+
+
+def traffic_encoded_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature vectors with protocol, service and flag as indicators."""
+    return traffic.encoded_features(traffic.classify_lines(_lines(spark, tables_dir)))[0]
+
+
+def traffic_anomaly_job(
+    spark: SparkSession, tables_dir: str, n: int = 100, k: int = 100, rounds: int = 20, out: str | None = None
+) -> DataFrame:
+    """Write the ``n`` records farthest from every cluster, over all fields,
+    and those as far; return the table. Bad lines go to quarantine.
+
+    A run with the same ``out`` replaces both tables; the default is a fresh
+    folder in the shared folder."""
+    out = out or run_dir(spark, "anomalies")
+    anomalies = VersionedTable(
+        spark, f"{out}/anomalies", "capture_file STRING, line_no BIGINT, label STRING, cluster INT, sq_distance DOUBLE"
+    )
+    classified = traffic.classify_lines(_lines(spark, tables_dir))
+    VersionedTable(spark, f"{out}/quarantine", TRAFFIC_QUARANTINE_SCHEMA).write(classified.where(F.col("reason").isNotNull()))
+    encoded, width = traffic.encoded_features(classified)
+    data = scaling.standardize_features(encoded, width).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        centroids = clustering.kmeans_rounds(data, clustering.first_vectors(data, k, ORDER), rounds)
+        if centroids:
+            found = clustering.farthest_rows(clustering.assign_clusters(data, centroids), n)
+            anomalies.write(found.select("capture_file", "line_no", "label", "cluster", "sq_distance"))
+        else:
+            anomalies.write(spark.createDataFrame([], anomalies.table.schema))
+    finally:
+        data.unpersist()
+    return anomalies.read()
+
+
 def traffic_ingest(spark: SparkSession, tables_dir: str, stop_after: int | None = None) -> DataFrame:
     """Land every capture file of the table, file by file, into a fresh
     ingest folder; returns the typed feature table.
