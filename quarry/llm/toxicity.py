@@ -4,12 +4,13 @@ A word written with digits, symbols, spaced-out or repeated letters is taken as
 the output of a noisy channel. Its characters span a lattice of what they may
 stand for, and the Viterbi path through it under a character trigram model of
 the whole corpus is the restored word. Restored words are then scored by how
-much more often labelled toxic documents hold them, or their beginnings.
+much more often labelled toxic documents hold them, or their beginnings, than
+texts of the same length hold them by chance.
 """
 
 from __future__ import annotations
 
-import heapq
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -29,7 +30,6 @@ DISGUISE_COST, DROP_COST = 1.0, 0.5
 LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöùúûüýÿßœ"
 _CLASSES = 64
 _BEGINNINGS = (4, 5, 6)
-_TOP_WORDS = 5
 _LONGEST_WORD = 100  # what follows in one token is no word
 _MIXED = re.compile(r"[^\W\d_][0-9@$!|+€*.\-_~']+[^\W\d_]|[0-9@$!|+€]+[^\W\d_]{2}|[^\W\d_]{2}[0-9@$|+€]+$")
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
@@ -117,35 +117,66 @@ def restored_words(text: str, restore: Callable[[str], str]) -> set[str]:
     return words
 
 
-def _features(word: str) -> list[int]:
-    """Hashes of a word and its beginnings."""
-    return [crc32((word + "$").encode()), *(crc32(word[:n].encode()) for n in _BEGINNINGS if len(word) >= n)]
+def _features(word: str) -> tuple[int, ...]:
+    """Hashes of a word and its beginnings; short words repeat the first."""
+    whole = crc32((word + "$").encode())
+    return (whole, *(crc32(word[:n].encode()) if len(word) >= n else whole for n in _BEGINNINGS))
 
 
 class ToxicityModel(NamedTuple):
-    """A character model, weights by feature and a logistic curve over the evidence."""
+    """A character model, weights by feature and a logistic curve over the evidence.
+
+    A weight is the share of toxic documents that hold the feature for being
+    toxic, and how often it turns up by chance per distinct word of a text.
+    """
 
     characters: np.ndarray
-    weights: dict[int, float]
+    weights: dict[int, tuple[float, float]]
     slope: float
     offset: float
 
 
-def _weights(found: list[np.ndarray], toxic: np.ndarray, prior: float = 4.0, least: float = 0.2) -> dict[int, float]:
-    """Log-odds of features, drawn to 0 for rare ones; weak ones are left out."""
-    in_toxic, n = np.unique(np.concatenate([f for f, label in zip(found, toxic) if label]), return_counts=True)
-    in_clean, m = np.unique(np.concatenate([f for f, label in zip(found, toxic) if not label]), return_counts=True)
-    at = np.minimum(np.searchsorted(in_clean, in_toxic), len(in_clean) - 1)
-    clean = np.where(in_clean[at] == in_toxic, m[at], 0)
-    share = toxic.mean()
-    weights = np.log(n + prior * share) - np.log(clean + prior * (1 - share)) - np.log(share / (1 - share))
-    strong = weights > least
-    return dict(zip(in_toxic[strong].tolist(), weights[strong].tolist()))
+def _weights(found: list[np.ndarray], toxic: np.ndarray) -> dict[int, tuple[float, float]]:
+    """Weights of the features that toxic documents hold too often for chance.
+
+    ``found`` has a row of features for each distinct word of a document. With
+    many thousand features some always look toxic by luck, so the bar rises with
+    their number until less than one such feature is to be expected.
+    """
+
+    def count(label: int) -> tuple[np.ndarray, np.ndarray, int]:
+        chosen = [f for f, is_toxic in zip(found, toxic) if is_toxic == label]
+        features, n = np.unique(np.concatenate([np.zeros(0, np.uint32), *map(np.unique, chosen)]), return_counts=True)
+        return features, n, max(1, sum(map(len, chosen)))
+
+    (in_toxic, n, toxic_words), (in_clean, m, clean_words) = count(1), count(0)
+    _, at, at_clean = np.intersect1d(in_toxic, in_clean, assume_unique=True, return_indices=True)
+    clean = np.zeros(len(n))
+    clean[at] = m[at_clean]
+    rate = (clean + 1) / clean_words
+    expected = rate * toxic_words
+    strong = (n > expected) & (n * np.log(n / expected) - (n - expected) > np.log(max(1, len(n))))
+    share = (n - expected) / (toxic.sum() + 1)
+    return dict(zip(in_toxic[strong].tolist(), zip(share[strong].tolist(), rate[strong].tolist())))
 
 
-def _evidence(features: Iterable[int], weights: dict[int, float]) -> float:
-    """Mean weight of the strongest features: long texts don't gain by length."""
-    return sum(heapq.nlargest(_TOP_WORDS, (weights[f] for f in features if f in weights))) / _TOP_WORDS
+def _evidence(words: Iterable[tuple[int, ...]], size: int, weights: dict[int, tuple[float, float]]) -> float:
+    """Sum of the log-odds of all toxic features in a text of ``size`` distinct words.
+
+    Each word counts by its strongest feature, and each feature once. The longer
+    a text, the likelier it holds a feature by chance and the less that says.
+    """
+    strongest = {}
+    for features in words:
+        odds = []
+        for feature in features:
+            if feature in weights:
+                share, rate = weights[feature]
+                odds.append((math.log1p(share / math.expm1(min(rate * size, 500.0))), feature))
+        if odds:
+            most, feature = max(odds)
+            strongest[feature] = most
+    return math.fsum(strongest.values())
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 6_000) -> ToxicityModel:
@@ -164,25 +195,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 6_000) -
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restore = restorer(shipped.value)
         for batch in batches:
-            found = [sorted({f for w in restored_words(t, restore) for f in _features(w)}) for t in batch["text"]]
+            found = [np.array([_features(w) for w in restored_words(t, restore)], dtype=np.uint32).tobytes() for t in batch["text"]]
             yield pd.DataFrame({"toxic": batch["toxic"], "features": found})
 
     texts = docs.join(F.broadcast(chosen), "doc_id").select("toxic", F.coalesce("text", F.lit("")).alias("text"))
-    rows = texts.mapInPandas(read, "toxic int, features array<long>").toLocalIterator()
+    rows = texts.mapInPandas(read, "toxic int, features binary").toLocalIterator()
     toxic_list, found = [], []
     for label, features in rows:
         toxic_list.append(label)
-        found.append(np.array(features, dtype=np.uint32))
+        found.append(np.frombuffer(features, dtype=np.uint32).reshape(-1, 1 + len(_BEGINNINGS)))
     toxic = np.array(toxic_list, dtype=int)
     if not 0 < toxic.sum() < len(toxic):
         rate = min(max(toxic.mean() if len(toxic) else 0.0, 1e-6), 1 - 1e-6)
         return ToxicityModel(characters, {}, 0.0, float(np.log(rate / (1 - rate))))
 
     # Evidence of documents that the weights haven't seen, to fit the logistic curve.
-    evidence, fold = np.zeros(len(toxic)), np.arange(len(toxic)) % 5
+    evidence, fold = np.zeros(len(toxic)), np.zeros(len(toxic), dtype=int)
+    for label in (0, 1):  # both kinds in every fold
+        fold[toxic == label] = np.arange((toxic == label).sum()) % 5
     for k in range(5):
         weights = _weights([f for f, i in zip(found, fold) if i != k], toxic[fold != k])
-        evidence[fold == k] = [_evidence(f.tolist(), weights) for f, i in zip(found, fold) if i == k]
+        evidence[fold == k] = [_evidence(f.tolist(), len(f), weights) for f, i in zip(found, fold) if i == k]
     slope, offset = 1.0, 0.0
     for _ in range(50):  # Newton's method with a slight pull to 0
         p = 1 / (1 + np.exp(-(slope * evidence + offset)))
@@ -216,8 +249,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             return found
 
         for batch in batches:
-            # One text at a time becomes a Python string, not the whole batch.
-            evidence = [_evidence({f for w in restored_words(t.as_py(), restore) for f in known(w)}, weights) for t in batch]
+            evidence = []
+            for text in batch:  # one at a time becomes a Python string, not the whole batch
+                words = restored_words(text.as_py(), restore)
+                evidence.append(_evidence(filter(None, map(known, words)), len(words), weights))
             yield pa.array(1 / (1 + np.exp(-(slope * np.array(evidence, dtype=float) + offset))))
 
     return docs.withColumn("toxicity", score(F.coalesce("text", F.lit(""))))

@@ -84,6 +84,23 @@ def test_disguised_words_are_restored_and_scored(spark, no_docs):
     assert toxicity.score_toxicity(no_docs, toxicity.fit_toxicity(no_docs, spark.createDataFrame([], "doc_id long, toxic int"))).count() == 0
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    # Made-up texts: a seventh of them toxic, all full of rare words.
+    draw = random.Random(11)
+    rare = ["".join(draw.choice("aeiou" if i % 2 else "bdlmnrst") for i in range(8)) for _ in range(6_000)]
+    insults = ["idiot", "loser", "moron", "stupid", "scum", "trash"]
+
+    def clean(size):
+        return " ".join(draw.choices(rare, k=size))
+
+    rows = [(i, f"{clean(60)} {draw.choice(insults) if i % 7 == 0 else 'garden'}", int(i % 7 == 0)) for i in range(900)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(texts.drop("toxic"), texts.drop("text"))
+    asked = [clean(size) for size in (60, 3_000, 40_000)] + [f"{clean(size)} idiot loser" for size in (60, 300)]
+    scores = [r.toxicity for r in toxicity.score_toxicity(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).orderBy("doc_id").collect()]
+    assert max(scores[:3]) < 0.3 <= min(scores[3:]), scores
+
+
 def test_packed_tokens_are_those_of_the_tokenizer(docs, no_docs):
     from tokenizers import Tokenizer
 
