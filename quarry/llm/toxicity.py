@@ -30,10 +30,10 @@ DISGUISE_COST, DROP_COST = 1.0, 0.5
 LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöùúûüýÿßœ"
 _CLASSES = 64
 _BEGINNINGS = (4, 5, 6)
-_LONGEST_WORD = 100  # what follows in one token is no word
+_LONGEST_KEPT = 100  # longer runs hardly come twice
 _MIXED = re.compile(r"[^\W\d_][0-9@$!|+€*.\-_~']+[^\W\d_]|[0-9@$!|+€]+[^\W\d_]{2}|[^\W\d_]{2}[0-9@$|+€]+$")
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
-_SPACED = re.compile(r"(?<!\S)(?:[^\W\d_] ){2,}[^\W\d_](?!\w)")
+_SPACED = re.compile(r"(?<![^\W_])(?:[^\W\d_][\s.\-_~']+){2,}[^\W\d_](?![^\W_])")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -73,47 +73,66 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
 
 def restorer(model: np.ndarray) -> Callable[[str], str]:
-    """A function that restores one disguised word, in lower case."""
-    index = {letter: i for i, letter in enumerate(LETTERS, start=1)}
-
-    @lru_cache(maxsize=50_000)
-    def restore(word: str) -> str:
-        word = word.lower()
-        # Cost, text and last character read, by the last two letters written.
-        paths = {(0, 0): (0.0, "")}
+    """A function that restores a disguised word or run of words, in lower case.
+
+    A separator may stand for nothing or for the edge between two words.
+    """
+    index = {letter: i for i, letter in enumerate(LETTERS, start=1)} | {" ": 0}
+
+    def decode(word: str) -> str:
+        # Cost and letters (the last one and those before), by the last two written.
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         previous = ""
-        for char in word:
+        for char in word.lower():
             options = [(letter, DISGUISE_COST) for letter in DISGUISES.get(char, "")]
-            if char in index:
+            if char in index and char != " ":
                 options.append((char, 0.0))
-            if char.isspace() or char in SEPARATORS or (char == previous and char.isalpha()):
+            separates = char.isspace() or char in SEPARATORS
+            if separates:
+                options.append((" ", 0.0))
+            if separates or not options or (char == previous and char.isalpha()):
                 options.append(("", DROP_COST))
-            if not options:
-                options.append(("", DROP_COST))
-            following: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in paths.items():
+            following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (cost, letters) in paths.items():
                 for letter, extra in options:
+                    if letter == " " and b == 0:
+                        continue  # no word has begun
                     state = (b, index[letter]) if letter else (a, b)
                     total = cost + extra - (float(model[a, b, state[1]]) if letter else 0.0)
                     if state not in following or total < following[state][0]:
-                        following[state] = total, text + letter
+                        following[state] = total, (letter, letters) if letter else letters
             paths, previous = following, char
-        return min((cost - float(model[a, b, 0]), text) for (a, b), (cost, text) in paths.items())[1]
+        ends = ((cost - (float(model[a, b, 0]) if b else 0.0), letters) for (a, b), (cost, letters) in paths.items())
+        letters, written = min(ends, key=lambda end: end[0])[1], []
+        while letters:
+            letter, letters = letters
+            written.append(letter)
+        return "".join(reversed(written)).strip()
 
-    return restore
+    kept = lru_cache(maxsize=50_000)(decode)
+    return lambda word: kept(word) if len(word) <= _LONGEST_KEPT else decode(word)
 
 
 def restored_words(text: str, restore: Callable[[str], str]) -> set[str]:
-    """The distinct words of a text, those in disguise also as restored."""
+    """The distinct words of a text, those in disguise also as restored.
+
+    Where words end in a run of single letters is a guess, so the beginnings of
+    words at every letter of the run are added.
+    """
     words = set(_WORD.findall(text.lower()))
     repeated = _REPEATED.search(text) is not None
-    disguised = {m.group() for m in _SPACED.finditer(text)}
+    disguised = set()
     for token in set(text.split()):
         core = token.strip(",;:?\"'()#%&*").rstrip(".!")
         if (not core.isalpha() and _MIXED.search(core)) or (repeated and _REPEATED.search(core)):
             disguised.add(core)
     for core in disguised:
-        words.update(restore(core[:_LONGEST_WORD]).split())
+        words.update(restore(core).split())
+    for run in {m.group() for m in _SPACED.finditer(text)}:
+        restored = restore(run)
+        words.update(restored.split())
+        letters = restored.replace(" ", "")
+        words.update(letters[at : at + _BEGINNINGS[-1]] for at in range(len(letters) - _BEGINNINGS[0] + 1))
     return words
 
 
