@@ -32,8 +32,9 @@ _CLASSES = 64
 _BEGINNINGS = (4, 5, 6)
 _LONGEST_KEPT = 100  # longer runs hardly come twice
 _MIXED = re.compile(r"[^\W\d_][0-9@$!|+€*.\-_~']+[^\W\d_]|[0-9@$!|+€]+[^\W\d_]{2}|[^\W\d_]{2}[0-9@$|+€]+$")
-_REPEATED = re.compile(r"([^\W\d_])\1\1")
-_SPACED = re.compile(r"(?<![^\W_])(?:[^\W\d_][\s.\-_~']+){2,}[^\W\d_](?![^\W_])")
+_REPEATED = re.compile(r"([^\W\d_])\1")
+_SIGN = rf"(?:[^\W\d_]|[{re.escape(''.join(DISGUISES))}])"
+_SPACED = re.compile(rf"(?<![^\W_])(?:{_SIGN}[\s.\-_~']+){{2,}}{_SIGN}(?![^\W_])")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -120,15 +121,14 @@ def restored_words(text: str, restore: Callable[[str], str]) -> set[str]:
     words at every letter of the run are added.
     """
     words = set(_WORD.findall(text.lower()))
-    repeated = _REPEATED.search(text) is not None
-    disguised = set()
+    disguised = {word for word in words if _REPEATED.search(word)}
     for token in set(text.split()):
         core = token.strip(",;:?\"'()#%&*").rstrip(".!")
-        if (not core.isalpha() and _MIXED.search(core)) or (repeated and _REPEATED.search(core)):
+        if not core.isalpha() and _MIXED.search(core):
             disguised.add(core)
     for core in disguised:
         words.update(restore(core).split())
-    for run in {m.group() for m in _SPACED.finditer(text)}:
+    for run in {m.group() for m in _SPACED.finditer(text) if _WORD.search(m.group())}:  # others are numbers
         restored = restore(run)
         words.update(restored.split())
         letters = restored.replace(" ", "")

@@ -80,6 +80,7 @@ def test_disguised_words_are_restored_and_scored(spark, no_docs):
     assert {restore(w) for w in ("1d10t", "i.d.i.o.t", "i d i o t", "idiiiot", "!d!ot")} == {"idiot"}
     asked = [None, "", clean, f"{clean} 1d10t l0ser", f"{clean} i d i o t and l o s e r"]
     asked += [" ".join((clean * 3 + "you idiot loser").replace(" ", "")), f"{clean} y o u i d i o t l o s e r"]
+    asked += [f"{clean} 1 d 1 0 t and l 0 s e r", f"{clean} idiiot and losser"]
     scores = [r.toxicity for r in toxicity.score_toxicity(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).orderBy("doc_id").collect()]
     assert max(scores[:3]) < 0.3 <= min(scores[3:])
     assert toxicity.score_toxicity(no_docs, toxicity.fit_toxicity(no_docs, spark.createDataFrame([], "doc_id long, toxic int"))).count() == 0
