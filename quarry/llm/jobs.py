@@ -3,12 +3,17 @@ parquet tables and returns a compact result, one row per input record."""
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, decontamination, embeddings, near_duplicates, packing, personal_data, secret_scan, sharding, toxicity, urls
+from quarry.llm import byte_bpe, centroids, chat, conversation_repair, decontamination, embeddings, near_duplicates, packing, personal_data, secret_scan, sharding, toxicity, urls
+from quarry.llm.staging import stage
 from quarry.sources.tables import table_path
 
 URL_RULES = [
@@ -132,3 +137,82 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagger = personal_data.fit_tagger(docs)
     found = docs.select("doc_id", personal_data.personal_spans(F.col("text"), tagger).alias("_spans"))
     return found.select("doc_id", *[c.alias(name) for name, c in _span_digest(F.col("_spans"), list(personal_data.KINDS)).items()])
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every 64-wide embedding after ten rounds from 8 drawn vectors."""
+    vectors = centroids.scaled_vectors(_table(spark, tables_dir, "embeddings"), width=64)
+    draw = F.sha2(F.concat(F.lit("3:"), F.col("id").cast("string")).cast("binary"), 256)
+    clusters, final = centroids.cluster_vectors(vectors, draw, k=8, rounds=10, width=64)
+    placed = stage(clusters, "placed")
+    sums = [int(r.distance) for r in placed.agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("distance")).collect() if r.distance is not None]
+    by_cluster = placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    hashes = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(final)]
+    described = spark.createDataFrame(hashes, "cluster int, centroid_sha256 string").join(by_cluster, "cluster")
+    return placed.join(F.broadcast(described), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", F.lit(sum(sums)).cast("long").alias("inertia"), "centroid_sha256"
+    )
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of what they decode to.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken``; by default the folder that
+    the environment variable TOKENIZER_DIR names.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as file:
+        bpe = byte_bpe.ByteBpe(byte_bpe.parse_ranks(file.read()))
+    encoded = _table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode_text(F.col("text"), bpe).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode_ids(F.col("ids"), bpe), 256).alias("decoded_sha256"),
+    )
+
+
+def _repair_digests(edits: DataFrame) -> DataFrame:
+    """Cost, edit letters and text hash of every repaired conversation.
+
+    A task reads its conversations edit by edit and holds no texts."""
+    conv = edits.schema["conv_id"]
+    names = ["conv_id", "cost", "audit", "repaired_sha256"]
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        done = []
+        for conv_id, found in groupby(rows, key=lambda row: row[0]):
+            cost, letters, text, between = 0, [], hashlib.sha256(), b""
+            for _, edit, role, said, price in found:
+                cost += price
+                letters.append(edit)
+                if edit != "D":
+                    text.update(between + f"{role}:{said}".encode())
+                    between = b"\n"
+            done.append((conv_id, cost, "".join(letters), text.hexdigest()))
+            if len(done) == 1000:
+                yield pa.RecordBatch.from_pylist([dict(zip(names, d)) for d in done])
+                done = []
+        if done:
+            yield pa.RecordBatch.from_pylist([dict(zip(names, d)) for d in done])
+
+    ordered = edits.repartition("conv_id").sortWithinPartitions("conv_id", "place", "nth").select("conv_id", "edit", "role", "text", "cost")
+    return ordered.mapInArrow(digest, f"conv_id {conv.dataType.simpleString()}, cost long, audit string, repaired_sha256 string")
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults of every conversation and a digest of its cheapest repair.
+
+    ``conversations`` lists the conv_ids to report; those without turns have no
+    faults and an empty repair."""
+    marked = conversation_repair.mark_turns(turns)
+    plan = stage(conversation_repair.plan_repairs(marked), "repairs")
+    digests = _repair_digests(conversation_repair.apply_repairs(marked, plan))
+    # Grouped, not joined, as a conv_id may be null.
+    parts = conversations.select("conv_id").unionByName(conversation_repair.count_faults(marked), True).unionByName(digests, True)
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return parts.groupBy("conv_id").agg(
+        *[F.coalesce(F.max(name), F.lit(0)).cast("long").alias(name) for name in counts],
+        F.coalesce(F.max("audit"), F.lit("")).alias("audit"),
+        F.coalesce(F.max("repaired_sha256"), F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+    )
