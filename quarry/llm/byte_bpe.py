@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain, islice
 
@@ -26,7 +25,9 @@ from quarry.llm.shingles import mix
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PARTS_AT_ONCE = 200_000
 _TRIALS_AT_ONCE = 1024
-_MERGES_KEPT = 1 << 17
+_MERGES_KEPT = 1 << 18
+_LONG_TEXT = 1 << 20
+_START = (1 << 40) - 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -102,24 +103,36 @@ class PerfectHash:
         return found
 
 
-def merge_bytes(part: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
+def merge_bytes(part: bytes, pairs: list[int], ranks: dict[bytes, int]) -> tuple[int, ...]:
     """Token ids of one pre-token: of all neighbours whose union is a token, the
-    pair of lowest rank merges first, the leftmost on ties."""
+    pair of lowest rank merges first, the leftmost on ties.
+
+    ``pairs`` has the pair that starts at each byte: its rank and then its start
+    as one number, or -1 if the two are no token.
+    """
     size = len(part)
-    after, before = [*range(1, size + 1), size], [*range(-1, size)]
-    heap = [(rank, i, i + 2) for i in range(size - 1) if (rank := ranks.get(part[i : i + 2])) is not None]
+    after, before = [*range(1, size + 1)], [*range(-1, size)]
+    rank_of = ranks.get
+    heap = [pair for pair in pairs if pair >= 0]
     heapify(heap)
     while heap:
-        _, start, end = heappop(heap)
-        middle = after[start]
-        if middle == 0 or middle == end or after[middle] != end:
+        pair = heappop(heap)
+        start = pair & _START
+        if pairs[start] != pair:
             continue  # one of the two has merged with another since
-        after[start], after[middle], before[end] = end, 0, start
-        left, right = before[start], after[end]
-        if left >= 0 and (rank := ranks.get(part[left:end])) is not None:
-            heappush(heap, (rank, left, end))
-        if end < size and (rank := ranks.get(part[start:right])) is not None:
-            heappush(heap, (rank, start, right))
+        middle = after[start]
+        end = after[middle]
+        after[start], before[end], pairs[middle], pairs[start] = end, start, -1, -1
+        if end < size and (rank := rank_of(part[start : after[end]])) is not None:
+            pairs[start] = (rank << 40) + start
+            heappush(heap, pairs[start])
+        left = before[start]
+        if left >= 0:
+            if (rank := rank_of(part[left:end])) is None:
+                pairs[left] = -1
+            else:
+                pairs[left] = (rank << 40) + left
+                heappush(heap, pairs[left])
     ids, start = [], 0
     while start < size:
         ids.append(ranks[part[start : after[start]]])
@@ -145,14 +158,35 @@ class ByteBpe:
         """A function from an Arrow array of texts to one of their token ids."""
         ranks = {token: rank for rank, token in enumerate(self.tokens)}
         split = regex.compile(SPLIT_PATTERN)
-        merged = lru_cache(_MERGES_KEPT)(lambda part: merge_bytes(part, ranks))
+        byte_pairs = np.array([ranks.get(bytes(pair), -1) for pair in np.ndindex(256, 256)]) << 40
+        merged: dict[bytes, tuple[int, ...]] = {}
+
+        def merge(parts: list[bytes]) -> None:
+            """Add the ids of ``parts`` to those known from earlier."""
+            ends = np.cumsum([len(part) for part in parts])
+            starts = np.concatenate([[0], ends[:-1]])
+            content = np.frombuffer(b"".join(parts), dtype=np.uint8).astype(np.int64)
+            ranked = np.append(byte_pairs[content[:-1] * 256 + content[1:]], -1)
+            ranked[ends - 1] = -1
+            pairs = np.where(ranked < 0, -1, ranked + np.arange(len(content)) - np.repeat(starts, ends - starts)).tolist()
+            for part, start, end in zip(parts, starts.tolist(), ends.tolist()):
+                merged[part] = merge_bytes(part, pairs[start:end], ranks)
+
+        def parts_of(text: str) -> Iterator[str]:
+            # Finding all parts at once is faster, but a long text may have very many.
+            return iter(split.findall(text)) if len(text) <= _LONG_TEXT else (m.group() for m in split.finditer(text))
 
         def encode_parts(parts: list[str]) -> pa.ListArray:
             distinct = pa.array(parts, pa.string()).dictionary_encode()
             words = distinct.dictionary.cast(pa.binary())
             found = self.whole.find(words)
             missed = found < 0
-            ids = [merged(part) for part in words.filter(pa.array(missed)).to_pylist()]
+            others = words.filter(pa.array(missed)).to_pylist()
+            if len(merged) > _MERGES_KEPT:
+                merged.clear()
+            if fresh := [part for part in others if part not in merged]:
+                merge(fresh)
+            ids = [merged[part] for part in others]
             sizes = np.ones(len(words), dtype=np.int64)
             sizes[missed] = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
             flat = np.repeat(found, sizes)
@@ -171,8 +205,8 @@ class ByteBpe:
                 owners.clear()
 
             for at, text in enumerate(texts):
-                matches = split.finditer(text.as_py() or "")
-                while fresh := [m.group() for m in islice(matches, _PARTS_AT_ONCE - len(parts))]:
+                found = parts_of(text.as_py() or "")
+                while fresh := list(islice(found, _PARTS_AT_ONCE - len(parts))):
                     parts.extend(fresh)
                     owners.append((at, len(fresh)))
                     if len(parts) == _PARTS_AT_ONCE:
