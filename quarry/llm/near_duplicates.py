@@ -11,8 +11,9 @@ In each list all nodes are first compared with a leader drawn for that list, so
 a node in many lists meets many leaders, and a large group of near copies costs
 one comparison for each posting, not one for each pair. What is linked by then
 needs no more comparisons: in the end only the nodes outside a list's largest
-component are compared with the whole list, in blocks. Every link is confirmed
-on the full shingle sets.
+component are compared with the whole list, in blocks. Only pairs whose
+signatures agree in ``least_matches`` coordinates go on to the full shingle sets,
+which confirm every link.
 """
 
 from __future__ import annotations
@@ -119,12 +120,17 @@ def _shingle_table(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return read.mapInArrow(collect, "node long, shingles array<long>").join(nodes, "node", "left_semi")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def _linked(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int, least_matches: int) -> DataFrame:
+    """The pairs (a, b) whose signatures agree in ``least_matches`` coordinates
+    and whose full sets are similar enough."""
+    signed = pairs.join(nodes.select(F.col("node").alias("a"), F.col("signature").alias("of_a")), "a")
+    signed = signed.join(nodes.select(F.col("node").alias("b"), F.col("signature").alias("of_b")), "b")
+    matches = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda same: same))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+    similar = 100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)
+    return signed.where(matches >= least_matches).select("a", "b").join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
 def _open_lists(lists: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -150,16 +156,17 @@ def _leader_pairs(lists: DataFrame, components: DataFrame | None, draw: int) ->
     return pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
 
 
-def _remaining_links(lists: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _remaining_links(lists: DataFrame, components: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int, least_matches: int) -> DataFrame:
     """Links between components of one list that no leader has shown.
 
     The nodes outside the list's largest component are compared with all its
-    nodes, ``BLOCK`` against ``BLOCK``. Lists of two were settled by a leader.
+    nodes, ``BLOCK`` against ``BLOCK``: first by signature, then those with a
+    match by their full sets. Lists of two were settled by a leader.
     """
     open_lists = stage(_open_lists(lists.where("length > 2"), components), "open-lists")
     sizes = open_lists.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("most"))
-    placed = open_lists.join(largest, "key").join(sets, "node")
+    placed = open_lists.join(largest, "key").join(nodes.select("node", "signature"), "node")
     all_blocks, other_blocks = F.ceil(F.col("all") / BLOCK), F.ceil((F.col("all") - F.col("most")) / BLOCK)
 
     def own(blocks: Column) -> Column:
@@ -168,10 +175,22 @@ def _remaining_links(lists: DataFrame, components: DataFrame, sets: DataFrame, p
     def every(blocks: Column) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
 
-    columns = ["key", "node", "component", "shingles"]
+    columns = ["key", "node", "component", "signature"]
     others = placed.where("component <> largest").select(*columns, F.lit(True).alias("other"), own(other_blocks).alias("row"), every(all_blocks).alias("column"))
     whole = placed.select(*columns, F.lit(False).alias("other"), every(other_blocks).alias("row"), own(all_blocks).alias("column"))
 
+    def sift(block: pd.DataFrame) -> pd.DataFrame:
+        """The nodes of a block whose signature matches one of another component."""
+        rows, columns = block[block["other"]], block[~block["other"]]
+        matched, found = np.zeros(len(columns), dtype=bool), np.zeros(len(rows), dtype=bool)
+        if len(rows) and len(columns):
+            signatures, components = np.stack(columns["signature"].to_list()), columns["component"].to_numpy()
+            for i, (component, signature) in enumerate(zip(rows["component"], rows["signature"])):
+                alike = ((signatures == signature).sum(axis=1) >= least_matches) & (components != component)
+                matched |= alike
+                found[i] = alike.any()
+        return pd.concat([rows[found], columns[matched]]).drop(columns="signature")
+
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         rows, columns = block[block["other"]], block[~block["other"]]
         if rows.empty or columns.empty:
@@ -188,7 +207,9 @@ def _remaining_links(lists: DataFrame, components: DataFrame, sets: DataFrame, p
             links += [(node, other) for other in nodes[similar][first]]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return others.unionByName(whole).groupBy("key", "row", "column").applyInPandas(compare, "a long, b long")
+    blocks = ["key", "row", "column"]
+    sifted = others.unionByName(whole).groupBy(*blocks).applyInPandas(sift, "key long, node long, component long, other boolean, row long, column long")
+    return stage(sifted, "matches").join(sets, "node").groupBy(*blocks).applyInPandas(compare, "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY_PERCENT, least_matches: int = LEAST_MATCHES) -> DataFrame:
@@ -212,9 +233,9 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILARITY_PERCENT, l
     links = components = None
     for draw in range(LEADER_ROUNDS + 1):
         if draw < LEADER_ROUNDS:
-            found = _linked(_leader_pairs(lists, components, draw), sets, percent)
+            found = _linked(_leader_pairs(lists, components, draw), groups, sets, percent, least_matches)
         else:
-            found = _remaining_links(lists, components, sets, percent)
+            found = _remaining_links(lists, components, groups, sets, percent, least_matches)
         found = stage(found, "links")
         if links is None or not found.isEmpty():
             links = found if links is None else links.unionByName(found)
