@@ -10,6 +10,7 @@ of a partition can stay partly empty.
 from __future__ import annotations
 
 import os
+import pickle
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ END_OF_TEXT = 1
 PIECES = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, sequence_id long, offset long, token_bytes binary"
 _POOL = 1024
 _WORDS_AT_ONCE = 1000
+_TEXTS_AT_ONCE = 2000
 # Words of these letters stay letters in any normal form and in lower case.
 _LETTERS = r"^[a-zÀ-ÖØ-öø-ÿ]+$"
 _LETTERS_AND_REST = r"^(?P<letters>[a-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[.,;:!?]*)$"
@@ -114,6 +116,17 @@ class BatchEncoder:
             yield _gather(ids, starts[used], sizes[used])
 
 
+class _ByValue:
+    """Pickles with the definition of its value's class, which workers then
+    need not import."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def _gather(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``ids`` from each start on, as many as its count, in a row."""
     ends = np.cumsum(counts)
@@ -185,7 +198,7 @@ def pack_documents(
     loss. A null or empty text is its end token alone; repeated rows are packed
     each; an empty table gives an empty result. Other columns are ignored.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(BatchEncoder(tokenizer_json))  # a worker loads it once for all its tasks
+    shipped = docs.sparkSession.sparkContext.broadcast(_ByValue(BatchEncoder(tokenizer_json)))  # a worker loads it once for all its tasks
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shipped.value
@@ -193,7 +206,7 @@ def pack_documents(
         step = min(limits.tokens, limits.loss_tokens)
 
         def pieces() -> Iterator[Piece]:
-            for batch in batches:
+            for batch in (whole.slice(at, _TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), _TEXTS_AT_ONCE)):
                 doc_ids, prompts, texts = batch.columns
                 for doc, head, body in zip(doc_ids.to_pylist(), encode(prompts), encode(texts)):
                     ids = np.concatenate([head, body, end])
