@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.sampling import about
+
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 WINDOW, STRIDE = 96, 48
@@ -26,7 +28,7 @@ _CLASSES = len(_MARKS) + 6
 
 _PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -225,19 +227,22 @@ def _window_starts(codes: np.ndarray) -> np.ndarray:
 
 def fit_tagger(docs: DataFrame, most_texts: int = 2_000, most_windows: int = 6_000) -> Tagger:
     """Train on spans that the patterns label in at most about ``most_texts``
-    documents with digits or at signs, chosen by a hash of their text."""
-    marked = docs.where(F.col("text").rlike("[0-9@]")).select("text")
-    share = min(1.0, most_texts / max(1, marked.count()))
-    chosen = marked.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    windows = []
-    for (text,) in chosen.toLocalIterator():
-        windows += labelled_windows(text, pattern_spans(text))
-        if len(windows) >= most_windows:
-            break
+    documents with digits or at signs, chosen by a hash of their text. Of their
+    windows, those ``most_windows`` count whose place in their text hashes lowest."""
+    chosen = about(docs.where(F.col("text").rlike("[0-9@]")).select("text"), most_texts, by="text")
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, text in zip(batch["key"], batch["text"]):
+                windows = [(key, at, x.tobytes(), tags.tobytes()) for at, (x, tags) in enumerate(labelled_windows(text, pattern_spans(text)))]
+                yield pd.DataFrame(windows, columns=["key", "at", "x", "tags"])
+
+    windows = chosen.select(F.xxhash64("text").alias("key"), "text").mapInPandas(read, "key long, at long, x binary, tags binary")
+    drawn = windows.orderBy(F.xxhash64("key", "at"), "x").limit(most_windows).collect()
     tagger = Tagger()
-    if not windows:
+    if not drawn:
         return tagger
-    x, tags = (np.array(part).T for part in zip(*windows))
+    x, tags = (np.array([np.frombuffer(row[part], dtype=np.uint8) for row in drawn]).T for part in ("x", "tags"))
     return tagger.train(x, tags)
 
 
@@ -281,7 +286,8 @@ def personal_spans(text: Column, tagger: Tagger) -> Column:
     """Personal data in a whole text: array of (kind, start, end) in code points,
     end exclusive, by kind and then start.
 
-    All spans by pattern, and those of the tagger that overlap none of them.
+    All spans by pattern, and then those of the tagger that overlap none of them,
+    under kinds of their own such as ``card_like``.
     Null and empty texts have none.
     """
     parts = dict(tagger.parts)
@@ -297,7 +303,8 @@ def personal_spans(text: Column, tagger: Tagger) -> Column:
                 for text, tagged in zip(texts, tagged_spans(texts, model)):
                     by_pattern = pattern_spans(text)
                     more = [s for s in tagged if all(s[2] <= start or s[1] >= end for _, start, end in by_pattern)]
-                    found = sorted(by_pattern + more, key=lambda s: (KINDS.index(s[0]), s[1]))
+                    more.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
+                    found = by_pattern + [(f"{kind}_like", start, end) for kind, start, end in more]
                     out.append([{"kind": k, "start": s, "end": e} for k, s, e in found])
             yield pd.Series(out, dtype=object)
 

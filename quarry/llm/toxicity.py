@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.sampling import about
+
 # What a character may stand for besides itself.
 DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou"}
 SEPARATORS = ".-_*~'"
@@ -31,7 +33,7 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõ
 _CLASSES = 64
 _BEGINNINGS = (4, 5, 6)
 _LONGEST_KEPT = 100  # longer runs hardly come twice
-_MIXED = re.compile(r"[^\W\d_][0-9@$!|+€*.\-_~']+[^\W\d_]|[0-9@$!|+€]+[^\W\d_]{2}|[^\W\d_]{2}[0-9@$|+€]+$")
+_MIXED = re.compile(r"[^\W\d_][0-9@$!|+€*.\-_~']+[^\W\d_]|(?<![0-9@$!|+€])[0-9@$!|+€]++[^\W\d_]{2}|[^\W\d_]{2}[0-9@$|+€]+$")
 _REPEATED = re.compile(r"([^\W\d_])\1")
 _SIGN = rf"(?:[^\W\d_]|[{re.escape(''.join(DISGUISES))}])"
 _SPACED = re.compile(rf"(?<![^\W_])(?:{_SIGN}[\s.\-_~']+){{2,}}{_SIGN}(?![^\W_])")
@@ -207,8 +209,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 6_000) -
     """
     characters = character_model(docs)
     known = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
-    share = min(1.0, most_labels / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = about(known, most_labels, by="doc_id")
     shipped = docs.sparkSession.sparkContext.broadcast(characters)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
