@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import pages, text
+from quarry.operators import pages, text, topics
 from quarry.plans.commits import VersionedTable
 from quarry.plans.ingest import merge_dump_files, run_corpus_counts, stage_by_file
 from quarry.session import run_dir
@@ -149,6 +149,14 @@ def corpus_page_keywords(spark: SparkSession, tables_dir: str, n: int = 10) -> D
     return found.join(titles, "doc_id").select("doc_id", "rank", "title", "term", "weight")
 
 
+def corpus_topics(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` main topics of the corpus by latent semantic analysis: the
+    strongest directions of the term weights, with every term's share in each."""
+    weights = corpus_tf_idf(spark, tables_dir).select(F.col("doc_id").alias("row"), F.col("term").alias("column"), F.col("weight").alias("value"))
+    found = topics.strongest_directions(weights, n)
+    return found.select(F.col("direction").cast("int").alias("topic"), F.col("column").alias("term"), "singular_value", "loading")
+
+
 def corpus_term_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.term_totals(term_frequency(spark, tables_dir))
 

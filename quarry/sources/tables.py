@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import run_dir
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -26,3 +28,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bo
     arrives in fewer splits than the default parallelism."""
     df = spark.read.parquet(table_path(tables_dir, name))
     return spread(df) if spread_small else df
+
+
+def written(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` as parquet to ``folder``, which must not exist yet, or to a
+    fresh one under the shared folder, and read it back.
+
+    Steps that follow then don't repeat the work, also after a lost executor,
+    and plan with the table's real size.
+    """
+    path = folder or run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
