@@ -178,6 +178,41 @@ def latest_pages_of(table: DataFrame) -> DataFrame:
     return table.groupBy("doc_id").agg(F.min_by(payload, order).alias("w")).select("doc_id", "w.*")
 
 
+def page_history(valid: DataFrame) -> DataFrame:
+    """The columns of ``latest_pages`` with ``valid_from`` and ``valid_to``: the
+    periods in which each record was its page's current one.
+
+    ``valid`` must carry ``dumped_at``. A record enters when its dump arrives, if
+    it wins over all earlier records of the page, and leaves when another does.
+    Only keys are compared: the winner of each page and dump first, then, among
+    those few, the ones that win over all before them. Texts are joined to them.
+    """
+    order = winner_order(F.col("rev_ts"), F.col("revision_key"), F.col("dump_file"), F.col("byte_offset"))
+    keyed = keyed_pages(valid)
+    per_dump = keyed.groupBy(F.col("page_key").alias("doc_id"), "dumped_at").agg(F.min(order).alias("best"))
+    page = Window.partitionBy("doc_id").orderBy("dumped_at")
+    before = F.min("best").over(page.rowsBetween(Window.unboundedPreceding, -1))
+    entered = per_dump.withColumn("before", before).where(F.col("before").isNull() | (F.col("best") < F.col("before")))
+    periods = entered.select(
+        "doc_id",
+        F.col("dumped_at").alias("valid_from"),
+        F.lead("dumped_at").over(page).alias("valid_to"),
+        F.col("best.file").alias("dump_file"),
+        F.col("best.offset").alias("byte_offset"),
+    )
+    fields = keyed.select(
+        F.col("page_key").alias("doc_id"), "dump_file", "byte_offset", F.col("revision_key").alias("revision_id"), F.col("rev_ts").alias("rev_timestamp"), "title", "text"
+    )
+    joined = periods.join(fields, ["doc_id", "dump_file", "byte_offset"]).dropDuplicates(["doc_id", "valid_from"])
+    return joined.select("doc_id", "valid_from", "valid_to", "revision_id", "rev_timestamp", "title", "text", "dump_file", "byte_offset")
+
+
+def pages_at(history: DataFrame, time: Column) -> DataFrame:
+    """The page table of a past time, as ``latest_pages`` gave it then."""
+    then = history.where((F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (F.col("valid_to") > time)))
+    return then.select(*PAGE_COLUMNS)
+
+
 def repeated_revisions(valid: DataFrame) -> DataFrame:
     """(page, revision) pairs held by two or more valid records, with how many
     copies, in how many files, and whether all copies share one text."""

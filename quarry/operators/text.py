@@ -9,10 +9,11 @@ token rows themselves are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import SENTENCE_PATTERN, TOKEN_PATTERN, is_letter_term
+from quarry.sources.tables import written
 
 # Lookup tables above this many rows are joined by shuffle instead of broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -165,6 +166,34 @@ def keywords(weights: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("doc_id", "rank", "term", "weight")
 
 
+def collocations(terms: DataFrame, least_pairs: int = 5, least_score: float = 10.83) -> DataFrame:
+    """(first, second, pairs, score): terms that follow each other directly, at
+    least ``least_pairs`` times and more often than chance.
+
+    ``terms`` holds (doc_id, sentence_idx, token_idx, term). The score is the
+    log-likelihood ratio of the pair against independence; 10.83 is passed by
+    chance less than once in a thousand. Each sentence is one sorted list, so the
+    only wide table is that of the distinct pairs.
+    """
+    sentences = terms.groupBy("doc_id", "sentence_idx").agg(F.array_sort(F.collect_list(F.struct("token_idx", "term"))).alias("t"))
+    following = F.zip_with(F.slice("t", 1, F.size("t") - 1), F.slice("t", 2, F.size("t")), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    near = sentences.where(F.size("t") > 1).select(F.explode(following).alias("p")).where("p.b.token_idx = p.a.token_idx + 1")
+    counts = written(near.groupBy(F.col("p.a.term").alias("first"), F.col("p.b.term").alias("second")).agg(F.count("*").alias("pairs")), "pairs")
+    total = counts.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
+    frequent = counts.where(F.col("pairs") >= least_pairs)
+    firsts = counts.groupBy("first").agg(F.sum("pairs").alias("r"))
+    seconds = counts.groupBy("second").agg(F.sum("pairs").alias("c"))
+    n, r, c, every = F.col("pairs").cast("double"), F.col("r").cast("double"), F.col("c").cast("double"), float(total)
+
+    def part(observed: Column, expected: Column) -> Column:
+        return F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0.0)
+
+    cells = [(n, r * c / every), (r - n, r * (every - c) / every), (c - n, (every - r) * c / every), (every - r - c + n, (every - r) * (every - c) / every)]
+    score = 2 * sum((part(*cell) for cell in cells[1:]), part(*cells[0]))
+    scored = frequent.join(firsts, "first").join(seconds, "second").where(n * every > r * c).select("first", "second", "pairs", score.alias("score"))
+    return scored.where(F.round("score", 6) >= least_score)
+
+
 def term_totals(tf: DataFrame) -> DataFrame:
     """Each term's total count over the corpus and its document frequency."""
     return tf.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import pages, text, topics
+from quarry.operators import pages, search, text, topics
 from quarry.plans.commits import VersionedTable
 from quarry.plans.ingest import merge_dump_files, run_corpus_counts, stage_by_file
 from quarry.session import run_dir
-from quarry.sources.tables import read_table, spread, table_path
+from quarry.sources.tables import read_table, spread, table_path, written
 
 KEEP = ("dump_file", "byte_offset")
 
@@ -48,6 +48,15 @@ def dump_latest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_documents(spark, tables_dir).select(*pages.PAGE_COLUMNS)
 
 
+def dump_page_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write which record of each page was current from when to when.
+
+    ``pages.pages_at`` reads the page table of any past time from it. ``out`` is
+    a folder for this run alone, by default a fresh one."""
+    valid = pages.filter_valid_pages(pages.extract_pages(_records(spark, tables_dir), keep=KEEP + ("dumped_at",)))
+    return written(pages.page_history(valid), "page-history", out)
+
+
 def dump_repeated_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.repeated_revisions(dump_valid_pages(spark, tables_dir))
 
@@ -157,6 +166,25 @@ def corpus_topics(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFram
     return found.select(F.col("direction").cast("int").alias("topic"), F.col("column").alias("term"), "singular_value", "loading")
 
 
+def corpus_search_job(spark: SparkSession, tables_dir: str, queries: DataFrame | None = None, out: str | None = None) -> DataFrame:
+    """Index the whole corpus and answer a batch of queries with ten pages each.
+
+    ``queries`` holds texts in column ``query``; without it every page title is
+    one. The index is written under ``out``, a folder for this run alone (by
+    default a fresh one), and the answers come from the written index."""
+    titles = written(latest_documents(spark, tables_dir).select("doc_id", "title"), "titles")
+    index = search.build_index(term_frequency(spark, tables_dir), titles.count(), out or run_dir(spark, "search-index"))
+    asked = (titles.select(F.col("title").alias("query")) if queries is None else queries).select(F.col("query").alias("doc_id"), F.col("query").alias("text"))
+    terms = text.corpus_terms(asked.distinct(), _lexicon(spark, tables_dir), _stop(spark, tables_dir), keep_empty=False)
+    found = search.search(index, terms.where("term IS NOT NULL").select(F.col("doc_id").alias("query"), "term").distinct())
+    return found.join(titles, "doc_id").select("query", "rank", "doc_id", "title", "score")
+
+
+def corpus_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring terms that stand together more often than chance has it."""
+    return text.collocations(corpus_stop_word_filter(spark, tables_dir))
+
+
 def corpus_term_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.term_totals(term_frequency(spark, tables_dir))
 
