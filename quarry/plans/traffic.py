@@ -7,11 +7,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import clustering, scaling, traffic
+from quarry.operators import clustering, isolation, scaling, traffic
 from quarry.plans.commits import VersionedTable
 from quarry.plans.ingest import TRAFFIC_QUARANTINE_SCHEMA, ingest_capture_files, stage_by_file
 from quarry.session import run_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, written
 
 ORDER = ("capture_file", "line_no")
 
@@ -82,6 +82,49 @@ def traffic_kmeans_sweep(
         classified.unpersist()
 
 
+MODEL_SCHEMA = "means ARRAY<DOUBLE>, stds ARRAY<DOUBLE>, centroids ARRAY<ARRAY<DOUBLE>>"
+
+
+def traffic_best_k_job(spark: SparkSession, tables_dir: str, ks=range(60, 121, 10), seed: int = 42, out: str | None = None) -> DataFrame:
+    """Fit k-means for each k and choose the k that separates the traffic best.
+
+    Writes the bad lines (``quarantine``) and the chosen centroids with the
+    scaling statistics (``model``) under ``out``, a folder for this run alone, by
+    default a fresh one. ``cluster_lines`` applies the saved model."""
+    out = out or run_dir(spark, "best-k")
+    classified = traffic.classify_lines(_lines(spark, tables_dir))
+    written(classified.where(F.col("reason").isNotNull()).select("capture_file", "line_no", "reason", "line"), "quarantine", f"{out}/quarantine")
+    good = classified.where(F.col("reason").isNull()).select("features")
+    scaler = scaling.fit_scaler(good, traffic.N_FEATURES)
+    data = scaler.transform(good).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fits = clustering.kmeans_sweep(data, ks, seed=seed).collect() if not data.isEmpty() else []
+        rows = [(r.k, clustering.cluster_separation(data, r.centroids), r.centroids) for r in fits]
+    finally:
+        data.unpersist()
+    best = max(rows, key=lambda r: (-1 if r[1] is None else r[1], -r[0]), default=None)
+    if best:
+        written(spark.createDataFrame([(list(scaler.means), list(scaler.stds), best[2])], MODEL_SCHEMA), "model", f"{out}/model")
+    return spark.createDataFrame(
+        [(k, separation, k == best[0], centroids) for k, separation, centroids in rows], "k INT, separation DOUBLE, chosen BOOLEAN, centroids ARRAY<ARRAY<DOUBLE>>"
+    )
+
+
+def cluster_lines(lines: DataFrame, model_path: str) -> DataFrame:
+    """The good ones of raw capture lines with ``cluster`` and ``sq_distance``
+    under a saved model."""
+    model = lines.sparkSession.read.parquet(model_path).first()
+    scaled = scaling.ScalerModel(tuple(model.means), tuple(model.stds)).transform(traffic.project_numeric_features(lines))
+    return clustering.assign_clusters(scaled, model.centroids)
+
+
+def traffic_isolation_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual every connection is, without choosing clusters."""
+    good = traffic_numeric_features(spark, tables_dir)
+    key = F.concat_ws(":", "capture_file", F.col("line_no").cast("string"))
+    return isolation.isolation_scores(good, key).select("capture_file", "line_no", "label", "score")
+
+
 def traffic_kmeans_given_start(spark: SparkSession, tables_dir: str, k: int = 100, rounds: int = 20) -> DataFrame:
     """Clusters after ``rounds`` rounds from the first ``k`` distinct records,
     so that the result doesn't depend on chance."""
