@@ -30,7 +30,7 @@ _TEXTS_AT_ONCE = 2000
 # Words of these letters stay letters in any normal form and in lower case.
 _LETTERS = r"^[a-zÀ-ÖØ-öø-ÿ]+$"
 _LETTERS_AND_REST = r"^(?P<letters>[a-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[.,;:!?]*)$"
-_ROWS_OUT = 1024
+_ROWS_OUT = 256
 
 
 class Limits(NamedTuple):
@@ -207,6 +207,7 @@ def pack_documents(
 
         def pieces() -> Iterator[Piece]:
             for batch in (whole.slice(at, _TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), _TEXTS_AT_ONCE)):
+                pa.default_memory_pool().release_unused()  # Arrow keeps what earlier texts needed
                 doc_ids, prompts, texts = batch.columns
                 for doc, head, body in zip(doc_ids.to_pylist(), encode(prompts), encode(texts)):
                     ids = np.concatenate([head, body, end])
