@@ -26,7 +26,7 @@ END_OF_TEXT = 1
 PIECES = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, sequence_id long, offset long, token_bytes binary"
 _POOL = 1024
 _WORDS_AT_ONCE = 1000
-_TEXTS_AT_ONCE = 2000
+_TEXTS_AT_ONCE = 4000
 # Words of these letters stay letters in any normal form and in lower case.
 _LETTERS = r"^[a-zÀ-ÖØ-öø-ÿ]+$"
 _LETTERS_AND_REST = r"^(?P<letters>[a-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[.,;:!?]*)$"
