@@ -93,14 +93,17 @@ def declared_categories(frame: DataFrame, col: str = "_vec") -> dict[int, int]:
 
 def tree_summary(
     model: DecisionTreeClassificationModel,
+    saved: DataFrame,
     impurity: str,
     max_depth: int,
     max_bins: int,
     train_rows: int,
     categorical: Mapping[int, int] | None = None,
 ) -> dict:
-    """Shape of a fitted tree; ``set_splits`` counts splits on category sets."""
-    debug = model.toDebugString
+    """Shape of a fitted tree; ``set_splits`` counts splits on category sets.
+
+    ``saved`` is the node table that ``pyspark.ml`` writes with the model;
+    ``tree_nodes`` lists its nodes."""
     return {
         "impurity": impurity,
         "categorical_features": dict(categorical or {}),
@@ -110,15 +113,14 @@ def tree_summary(
         "num_nodes": model.numNodes,
         "depth": model.depth,
         "train_rows": train_rows,
-        "set_splits": debug.count(" in {"),
+        "set_splits": saved.where((F.col("leftChild") >= 0) & (F.col("split.numCategories") >= 0)).count(),
         "feature_importances": [float(v) for v in model.featureImportances.toArray()],
-        "tree": debug,
     }
 
 
 TREE_SUMMARY_SCHEMA = (
     "impurity STRING, categorical_features MAP<INT,INT>, max_depth INT, max_bins INT, num_classes INT, num_nodes INT, depth INT, "
-    "train_rows BIGINT, set_splits INT, feature_importances ARRAY<DOUBLE>, tree STRING"
+    "train_rows BIGINT, set_splits INT, feature_importances ARRAY<DOUBLE>"
 )
 
 

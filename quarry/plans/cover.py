@@ -7,11 +7,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import classification, cover
+from quarry.operators import classification, cover, pruning
 from quarry.plans.commits import VersionedTable
 from quarry.plans.ingest import COVER_QUARANTINE_SCHEMA, ingest_cover_lines
 from quarry.session import run_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, written
 
 WIDTH = cover.N_MEASUREMENTS + 2
 
@@ -82,7 +82,10 @@ def cover_tree_fit(spark: SparkSession, tables_dir: str, impurity: str = "gini",
         declared = classification.declared_categories(train)
     finally:
         points.unpersist()
-    summary = classification.tree_summary(model, impurity, max_depth, max_bins, train_rows, declared)
+    path = run_dir(spark, "tree")
+    model.save(path)
+    saved = spark.read.parquet(f"{path}/data")
+    summary = classification.tree_summary(model, saved, impurity, max_depth, max_bins, train_rows, declared)
     return spark.createDataFrame([summary], classification.TREE_SUMMARY_SCHEMA)
 
 
@@ -141,6 +144,27 @@ def cover_best_tree_job(spark: SparkSession, tables_dir: str, out: str | None =
     return scores.select("label", *choice, "test_rows", "predicted_rows", "correct", "precision", "recall")
 
 
+def cover_pruned_tree_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Fit a gini / 20 / 100 tree on the train part and cut it back to the size
+    that predicts the validation part best. One row per node of the whole tree.
+
+    The chosen tree is saved as ``tree``, the whole one as ``whole-tree`` and the
+    bad lines as ``quarantine`` under ``out``, a new folder (by default in the
+    shared folder). Load a tree with ``DecisionTreeClassificationModel.load``."""
+    out = out or run_dir(spark, "pruned-tree")
+    classified = cover.classify_lines(_lines(spark, tables_dir))
+    written(classified.where(F.col("reason").isNotNull()).select("line_id", "reason", "line"), "quarantine", f"{out}/quarantine")
+    good = classified.where(F.col("reason").isNull()).select("line_id", "label", "features")
+    points = written(cover.split_dataset(good), "points")
+    model = _fit(points, "train")
+    model.save(f"{out}/whole-tree")
+    nodes = written(classification.tree_nodes(spark.read.parquet(f"{out}/whole-tree/data")), "nodes")
+    frame = classification.to_ml_frame(points, WIDTH, cover.CATEGORICAL, cover.N_CLASSES, keep=("split",))
+    pruned = written(pruning.prune(written(pruning.node_errors(nodes, model, frame), "node-errors")), "pruned-nodes")
+    pruning.save_pruned(f"{out}/whole-tree", pruned, f"{out}/tree")
+    return pruned.select("node_id", "prediction", "train_errors", "validation_errors", "price", "kept")
+
+
 def cover_tree_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit gini / 20 / 100 on train plus validation; accuracy on test."""
     points = split_points(spark, tables_dir)

@@ -7,7 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import clustering, isolation, scaling, traffic
+from quarry.operators import clustering, drift, isolation, scaling, traffic
 from quarry.plans.commits import VersionedTable
 from quarry.plans.ingest import TRAFFIC_QUARANTINE_SCHEMA, ingest_capture_files, stage_by_file
 from quarry.session import run_dir
@@ -52,6 +52,12 @@ def traffic_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.file_quality(_lines(spark, tables_dir))
 
 
+def traffic_capture_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each capture file's traffic differs from all others', feature by
+    feature, to tell when scaling and clusters need refitting."""
+    return drift.feature_drift(traffic_numeric_features(spark, tables_dir), "capture_file", traffic.N_FEATURES)
+
+
 def traffic_feature_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scaling.feature_statistics(traffic_numeric_features(spark, tables_dir), traffic.N_FEATURES)
 
@@ -252,3 +258,21 @@ SELECT capture_file, line_no, label,
        list_transform(features, lambda x, i: CASE WHEN stds[i] > 0 THEN (x - means[i]) / stds[i] ELSE 0.0 END)
          AS features
 FROM good CROSS JOIN model"""
+
+TRAFFIC_CAPTURE_DRIFT_SQL = "WITH" + _TRAFFIC_FIELDS_CTE + """,
+points AS (
+  SELECT capture_file, i - 1 AS feature_idx, features[i] AS value FROM good CROSS JOIN range(1, 39) AS r(i)
+),
+files AS (SELECT capture_file, count(*) AS rows, (SELECT count(*) FROM good) AS all_rows FROM good GROUP BY capture_file),
+counts AS (
+  SELECT f.capture_file, f.rows, f.all_rows, p.feature_idx, p.value,
+         count(*) AS n, count(*) FILTER (WHERE p.capture_file = f.capture_file) AS own
+  FROM files f CROSS JOIN points p GROUP BY ALL
+),
+running AS (
+  SELECT *, sum(n) OVER w AS n_to, sum(own) OVER w AS own_to
+  FROM counts WINDOW w AS (PARTITION BY capture_file, feature_idx ORDER BY value)
+)
+SELECT capture_file, CAST(feature_idx AS INTEGER) AS feature_idx, rows,
+       max(CASE WHEN all_rows > rows THEN abs(own_to / rows - (n_to - own_to) / (all_rows - rows)) END) AS drift
+FROM running GROUP BY capture_file, feature_idx, rows"""

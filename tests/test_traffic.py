@@ -16,6 +16,7 @@ SQL = {
     "traffic_feature_statistics": plans.TRAFFIC_FEATURE_STATISTICS_SQL,
     "traffic_standardized_features": plans.TRAFFIC_STANDARDIZED_FEATURES_SQL,
     "traffic_ingest": plans.TRAFFIC_NUMERIC_FEATURES_SQL,
+    "traffic_capture_drift": plans.TRAFFIC_CAPTURE_DRIFT_SQL,
 }
 
 
