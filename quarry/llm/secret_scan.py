@@ -16,11 +16,13 @@ from re import _parser as regex_parser
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
+_ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 _BLOCK = 1 << 18
 _MOST_STRINGS = 64
 
@@ -162,17 +164,16 @@ def secret_spans(text: Column, rules: list[SecretRule] = RULES) -> Column:
     """Spans of secrets in a text: array of (kind, start, end) in code points,
     end exclusive, sorted by start and then by rule. Null texts have none."""
 
-    @F.pandas_udf(SPANS)
-    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(SPANS)
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scan = scanner(rules)
         for batch in batches:
-            texts, out, size, begin = batch.tolist(), [], 0, 0
-            for i, t in enumerate(texts):
-                size += len(t)
-                if size >= _BLOCK or i == len(texts) - 1:
-                    out += scan(texts[begin : i + 1])
-                    size, begin = 0, i + 1
-            yield pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in spans] for spans in out], dtype=object)
+            block = np.cumsum(pc.utf8_length(batch).to_numpy(), dtype=np.int64) // _BLOCK
+            bounds = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
+            # One block of texts at a time becomes Python strings, not the whole batch.
+            found = [pa.array(scan(batch[a:b].to_pylist()), _ARROW_SPANS) for a, b in zip(bounds, bounds[1:]) if a < b]
+            yield pa.concat_arrays(found) if found else pa.array([], _ARROW_SPANS)
+            pa.default_memory_pool().release_unused()
 
     return find(F.coalesce(text, F.lit("")))
 

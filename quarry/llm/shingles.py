@@ -31,6 +31,7 @@ def shingle_sets(texts: pa.Array, size: int = WORDS) -> Iterator[np.ndarray]:
     """
     for at in range(0, len(texts), _TEXTS_AT_ONCE):
         yield from _shingle_sets(texts.slice(at, _TEXTS_AT_ONCE), size)
+        pa.default_memory_pool().release_unused()  # Arrow keeps what these words needed
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
