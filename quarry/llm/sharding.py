@@ -13,6 +13,7 @@ parts, so no task has to hold a whole one.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from typing import NamedTuple
 
@@ -134,7 +135,8 @@ def _part(boundaries: list[Boundary], text: Column, row: Column) -> Column:
     """How many boundaries a key has reached: those below its leading byte by
     table, the few that share the byte by comparison."""
     below = [sum((b.text >> 56) < lead for b in boundaries) for lead in range(-128, 129)]
-    keys = F.array(*[F.struct(F.lit(b.text).cast("long").alias("text"), F.lit(b.row).cast("long").alias("row")) for b in boundaries])
+    # One literal, not one for each boundary: there may be many thousands.
+    keys = F.from_json(F.lit(json.dumps([{"text": b.text, "row": b.row} for b in boundaries])), "array<struct<text:bigint,row:bigint>>")
     lead = (F.shiftright(text, 56) + 128).cast("int")
     start, end = F.get(F.lit(below), lead), F.get(F.lit(below), lead + 1)
     near = F.slice(keys, start + 1, end - start)
@@ -142,7 +144,7 @@ def _part(boundaries: list[Boundary], text: Column, row: Column) -> Column:
 
 
 def shard_by_bytes(
-    docs: DataFrame, shards: int = 40, tolerance: float = 0.01, parts_per_shard: int = 8, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, shards: int = 40, tolerance: float = 0.01, part_bytes: int = 1 << 30, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in it).
 
@@ -150,11 +152,13 @@ def shard_by_bytes(
     at the nearest row where single rows are larger than that. Copies of a text
     stay together, save where a cut must go through a group. Null texts are
     rows of 16 bytes; rows equal in text and id are never parted. An empty
-    table gives an empty result. Columns named ``shard`` or ``slot`` are replaced.
+    table gives an empty result. A shard is sorted in parts, eight or as many as
+    it takes to hold about ``part_bytes`` each. Columns named ``shard`` or ``slot`` are replaced.
     """
     text, row = F.xxhash64(F.col(text_column)), F.xxhash64(F.col(id_column))
     keys = stage(docs.select(text.alias("text"), row.alias("row"), row_bytes(F.col(text_column)).alias("size")), "shard-keys")
     total = keys.agg(F.sum("size")).first()[0] or 0
+    parts_per_shard = max(8, -(-total // (shards * part_bytes)))
     parts = shards * parts_per_shard
     boundaries = find_boundaries(keys, parts, tolerance * total / shards)
     part_starts = [0, *(b.rows_before for b in boundaries)]
@@ -166,6 +170,6 @@ def shard_by_bytes(
     return (
         placed.withColumn("_place", F.row_number().over(order))
         .withColumn("shard", F.floor(F.col("_part") / parts_per_shard).cast("int"))
-        .withColumn("slot", F.get(F.lit(offsets), F.col("_part")).cast("long") + F.col("_place") - 1)
+        .withColumn("slot", F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), F.col("_part")) + F.col("_place") - 1)
         .drop("_text_key", "_row_key", "_part", "_place")
     )

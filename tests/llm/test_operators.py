@@ -39,6 +39,9 @@ def test_shards_are_near_equal_gapless_and_complete(spark, docs, no_docs):
     sizes = [sum(16 + len(r.text) for r in part) for part in by_shard]
     assert len(rows) == 3000 and max(sizes) - min(sizes) <= 0.03 * sum(sizes) / 7
     assert all(sorted(r.slot for r in part) == list(range(len(part))) for part in by_shard)
+    finer = sharding.shard_by_bytes(many, shards=7, part_bytes=max(1, sum(sizes) // 200)).collect()
+    slots = [sorted(r.slot for r in finer if r.shard == s) for s in range(7)]
+    assert len(finer) == len(rows) and all(found == list(range(len(found))) for found in slots)
     odd = sharding.shard_by_bytes(docs, shards=3)
     assert odd.count() == docs.count() and set(odd.columns) == {*docs.columns, "slot"}
     assert sharding.shard_by_bytes(no_docs).count() == 0
