@@ -4,17 +4,22 @@ The tree's nested levels have halving radii; its centres come from a bounded
 sample, but every vector is assigned to a leaf and widens its covering radius.
 Two nodes whose centres are farther apart than both radii and the threshold
 cannot hold a link, so the traversal drops them with all below. The leaf pairs
-left are compared exactly, in blocks, on the cluster.
+left are compared exactly, in blocks, on the cluster. Blocks are written once and
+read by each task that compares them: where no tree can prune, the work grows with
+the square of the table, but the disk space only with the table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from quarry.llm.components import connected_components
 from quarry.llm.staging import stage
@@ -22,6 +27,8 @@ from quarry.llm.staging import stage
 LEAST_COSINE = 0.95
 BLOCK = 2048
 _SLICE = 256
+_LINKS_HELD = 1 << 20
+_BLOCKS = "leaf int, radius double, nodes binary, copies binary, vectors binary"
 
 
 class Node(NamedTuple):
@@ -30,6 +37,13 @@ class Node(NamedTuple):
     leaf: int
 
 
+def unit_vectors(x: np.ndarray) -> np.ndarray:
+    """The rows of ``x``, none of them zero, at length 1 in double precision."""
+    x = np.asarray(x, dtype=np.float64)
+    x = np.ldexp(x, -np.frexp(np.abs(x).max(axis=1))[1][:, None])  # exact, and squares stay in range
+    return x / np.sqrt((x * x).sum(axis=1))[:, None]
+
+
 def build_cover_tree(sample: np.ndarray, most_leaves: int = 128) -> tuple[Node, np.ndarray]:
     """The root, and the leaves' centres, for unit vectors ``sample``.
 
@@ -104,32 +118,74 @@ def _spanning_links(rows: np.ndarray, columns: np.ndarray, of_rows: np.ndarray,
     return nodes[low < nodes], low[low < nodes]
 
 
-def _compare(block: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
-    """Links within one pair of blocks: how many each node has, and a spanning set."""
-    sides = [block[block["side"] == side] for side in (0, 1)]
-    same = bool(block["same"].iloc[0])
-    left, right = sides[0], sides[0] if same else sides[1]
-    if left.empty or right.empty:
-        return pd.DataFrame({"node": [], "other": [], "links": []}, dtype="int64")
-    a, of_a, copies_a = np.stack(left["unit"]), left["node"].to_numpy(), left["copies"].to_numpy()
-    b, of_b, copies_b = np.stack(right["unit"]), right["node"].to_numpy(), right["copies"].to_numpy()
+def _compare(a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray, copies_a: np.ndarray, copies_b: np.ndarray, same: bool, least_cosine: float) -> Iterator[tuple]:
+    """Links between two blocks of unit vectors as (node, other, links): how many
+    each node has, and a spanning set. ``same``: both are one block."""
     links_a, links_b = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
-    nodes, others = [], []
     for at in range(0, len(a), _SLICE):
         linked = a[at : at + _SLICE] @ b.T >= least_cosine
         if same:
             linked[np.arange(len(linked)), np.arange(at, at + len(linked))] = False
-        rows, columns = np.nonzero(linked)
-        if len(rows):
+        if linked.any():
+            rows, columns = np.nonzero(linked)
             links_a[at : at + _SLICE] = np.bincount(rows, copies_b[columns], len(linked)).astype(np.int64)
             links_b += np.bincount(columns, copies_a[at + rows], len(b)).astype(np.int64)
             node, other = _spanning_links(rows, columns, of_a[at : at + _SLICE], of_b)
-            nodes.append(node)
-            others.append(other)
-    counted = [(of_a, links_a)] if same else [(of_a, links_a), (of_b, links_b)]
-    parts = [pd.DataFrame({"node": n[k > 0], "other": n[k > 0], "links": k[k > 0]}) for n, k in counted]
-    parts += [pd.DataFrame({"node": n, "other": o, "links": 0}) for n, o in zip(nodes, others)]
-    return pd.concat(parts)
+            yield node, other, np.zeros(len(node), dtype=np.int64)
+    for nodes, links in [(of_a, links_a)] if same else [(of_a, links_a), (of_b, links_b)]:
+        yield nodes[links > 0], nodes[links > 0], links[links > 0]
+
+
+def _merged(found: list[tuple]) -> tuple:
+    """One row for each node of ``found``: the smallest node it reaches there, and all its links."""
+    node, other, links = map(np.concatenate, zip(*found))
+    nodes, places = np.unique(np.concatenate([node, other]), return_inverse=True)
+    rows, columns = np.split(places, 2)
+    low, before = nodes.copy(), None
+    while before is None or (low != before).any():
+        before = low.copy()
+        np.minimum.at(low, columns, low[rows])
+        np.minimum.at(low, rows, low[columns])
+    return nodes, low, np.bincount(rows, links, len(nodes)).astype(np.int64)
+
+
+def _linked_blocks(blocks: DataFrame, near: list[tuple[int, int]], dtype: type, least_cosine: float) -> DataFrame:
+    """(node, other, links) over all pairs of ``blocks`` whose leaves are ``near``."""
+    partners: dict[int, list[int]] = {}
+    for one, other in {pair for a, b in near for pair in ((a, b), (b, a))}:
+        partners.setdefault(one, []).append(other)
+    of_leaf = blocks.sparkSession.createDataFrame(list(partners.items()), "leaf int, partners array<int>")
+    left = blocks.join(F.broadcast(of_leaf), "leaf").select("partners", *[F.col(c).alias(f"{c}_a") for c in ("block", "nodes", "copies", "vectors")])
+    right = blocks.select("leaf", *[F.col(c).alias(f"{c}_b") for c in ("block", "nodes", "copies", "vectors")])
+    # Each task reads its share of both sides, so no block is shuffled or written again.
+    meet = F.expr("block_a <= block_b AND array_contains(partners, leaf)")
+    pairs = left.join(right.hint("shuffle_replicate_nl"), meet).drop("partners", "leaf")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(column) for column in found[0]], ["node", "other", "links"])
+
+        for batch in batches:
+            for at in range(len(batch)):
+                row = {name: batch[name][at] for name in batch.schema.names}
+                sides = []
+                for side in "ab":
+                    nodes, copies = (np.frombuffer(row[f"{c}_{side}"].as_buffer(), dtype=np.int64) for c in ("nodes", "copies"))
+                    vectors = np.frombuffer(row[f"vectors_{side}"].as_buffer(), dtype=dtype).reshape(len(nodes), -1)
+                    sides.append((unit_vectors(vectors), nodes, copies))
+                same = row["block_a"] == row["block_b"]
+                links = [part for part in _compare(*[x for pair in zip(*sides) for x in pair], same, least_cosine) if len(part[0])]
+                found += links
+                held += sum(len(part[0]) for part in links)
+                if held > _LINKS_HELD:
+                    found, held = [_merged(found)], 0
+        if found:
+            found = [_merged(found)]
+            yield rows()
+
+    return pairs.mapInArrow(compare, "node long, other long, links long")
 
 
 def embedding_classes(vectors: DataFrame, least_cosine: float = LEAST_COSINE, most_sampled: int = 2048) -> DataFrame:
@@ -141,52 +197,54 @@ def embedding_classes(vectors: DataFrame, least_cosine: float = LEAST_COSINE, mo
     vectors are compared once. Rows that share an id and a vector are copies.
     Other columns are ignored; an empty table gives an empty result.
     """
-    parts = F.transform("embedding", lambda x: x.cast("double"))
-    norm = F.sqrt(F.aggregate(parts, F.lit(0.0), lambda total, x: total + x * x))
-    sound = F.coalesce(F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
-    read = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(sound, parts).alias("parts"), F.when(sound, norm).alias("norm"))
-    unit = F.when(F.col("norm") > 0, F.transform("parts", lambda x: x / F.col("norm")))
-    units = stage(read.select("vec_id", unit.alias("unit")).withColumn("key", F.xxhash64("unit")), "units")
-    nodes = units.where("unit IS NOT NULL").groupBy("key", "unit").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    nodes = stage(nodes, "nodes")
-
-    share = min(1.0, most_sampled / max(1, nodes.count()))
-    sample = nodes.where(F.pmod("key", F.lit(1_000_000)) < max(1, int(share * 1_000_000))).select("unit").limit(2 * most_sampled).collect()
-    sample = sample or nodes.select("unit").limit(1).collect()
+    single = isinstance(vectors.schema["embedding"].dataType.elementType, FloatType)
+    dtype = np.float32 if single else np.float64
+    parts = F.col("embedding") if single else F.col("embedding").cast("array<double>")
+    finite = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    sound = F.coalesce(finite & F.exists(parts, lambda x: x != 0), F.lit(False))
+    # Rows find their class by a digest of the vector, which is much shorter.
+    key = F.when(sound, F.unhex(F.sha2(parts.cast("string"), 256)))
+    read = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), parts.alias("vector"), key.alias("key"))
+    usable = read.where("key IS NOT NULL")
+
+    share = min(1.0, most_sampled / max(1, usable.agg(F.approx_count_distinct("key")).first()[0]))
+    chosen = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < max(1, int(share * 1_000_000))
+    sample = usable.where(chosen).select("vector").distinct().limit(2 * most_sampled).collect()
+    sample = sample or usable.select("vector").limit(1).collect()
     if not sample:
-        return units.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    root, centres = build_cover_tree(np.array([r.unit for r in sample]))
+        return read.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    root, centres = build_cover_tree(unit_vectors(np.array([r.vector for r in sample])))
 
     @F.pandas_udf("leaf int, distance double")
-    def nearest(unit: pd.Series) -> pd.DataFrame:
-        x = np.stack(unit)
+    def nearest(vector: pd.Series) -> pd.DataFrame:
+        x = unit_vectors(np.stack(vector))
         leaf = (x @ centres.T).argmax(axis=1)
         return pd.DataFrame({"leaf": leaf.astype(np.int32), "distance": np.sqrt(((x - centres[leaf]) ** 2).sum(axis=1))})
 
-    placed = stage(nodes.withColumn("_at", nearest("unit")).select("node", "copies", "unit", "_at.leaf", "_at.distance"), "leaves")
-    sizes = {r.leaf: r for r in placed.groupBy("leaf").agg(F.max("distance").alias("radius"), F.count("*").alias("n")).collect()}
-    near = leaf_pairs(root, {leaf: r.radius for leaf, r in sizes.items()}, float(np.sqrt(2 - 2 * least_cosine)))
-
-    # Large leaves are cut into blocks, so that no task holds a whole one.
-    blocks = {leaf: -(-r.n // BLOCK) for leaf, r in sizes.items()}
-    meetings: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-    pairs = [((a, i), (b, j)) for a, b in near for i in range(blocks.get(a, 0)) for j in range(i if a == b else 0, blocks.get(b, 0))]
-    for number, (left, right) in enumerate(pairs):
-        meetings.setdefault(left, []).append((number, 0, int(left == right)))
-        if left != right:
-            meetings.setdefault(right, []).append((number, 1, 0))
-    plan = [(leaf, block, blocks[leaf], number, side, same) for (leaf, block), met in meetings.items() for number, side, same in met]
-    spark = vectors.sparkSession
-    plan = spark.createDataFrame(plan, "leaf int, block long, blocks long, pair long, side int, same int")
-    of_leaf = plan.select("leaf", "blocks").distinct()
-    in_blocks = placed.join(of_leaf, "leaf").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).drop("blocks", "distance")
-    met = in_blocks.join(plan.drop("blocks"), ["leaf", "block"])
-    found = stage(met.groupBy("pair").applyInPandas(lambda block: _compare(block, least_cosine), "node long, other long, links long"), "links")
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks of at most BLOCK vectors of one leaf, from rows in order of leaf."""
+        for batch in batches:
+            leaf, distance, node, copies = (batch[c].to_numpy() for c in ("leaf", "distance", "node", "copies"))
+            x = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+            for run in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(leaf)) + 1):
+                for rows in np.array_split(run, -(-len(run) // BLOCK)) if len(run) else []:
+                    packed = [[c[rows].tobytes()] for c in (node, copies, x)]
+                    columns = [pa.array([leaf[rows[0]]], pa.int32()), pa.array([distance[rows].max()]), *[pa.array(c, pa.binary()) for c in packed]]
+                    yield pa.RecordBatch.from_arrays(columns, ["leaf", "radius", "nodes", "copies", "vectors"])
+
+    nodes = usable.groupBy("key", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    placed = nodes.withColumn("_at", nearest("vector")).select("node", "copies", "vector", "_at.leaf", "_at.distance")
+    dealt = placed.repartitionByRange("leaf", "node").sortWithinPartitions("leaf", "node")
+    blocks = stage(dealt.mapInArrow(pack, _BLOCKS).withColumn("block", F.monotonically_increasing_id()), "blocks")
+    radii = {r.leaf: r.radius for r in blocks.groupBy("leaf").agg(F.max("radius").alias("radius")).collect()}
+    near = leaf_pairs(root, radii, float(np.sqrt(2 - 2 * least_cosine)))
+    found = stage(_linked_blocks(blocks, near, dtype, least_cosine), "links")
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.where("node <> other").select(F.col("node").alias("a"), F.col("other").alias("b")))
-    classes = nodes.join(links, "node", "left").join(components, "node", "left")
-    classes = classes.select("key", "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
-    return units.join(classes, ["key", "unit"], "left").select(
+    classes = usable.groupBy("key").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    classes = classes.join(links, "node", "left").join(components, "node", "left")
+    classes = classes.select("key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
+    return read.select("vec_id", "key").join(classes, "key", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )

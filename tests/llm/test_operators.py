@@ -185,6 +185,26 @@ def test_embedding_links_match_brute_force(spark):
     assert len(leaves) > 1 and embeddings.embedding_classes(vectors.limit(0)).count() == 0
 
 
+def test_embedding_blocks_are_compared_where_they_lie(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 16)
+    plans = []
+    stage = embeddings.stage
+
+    def noted(df, name):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return stage(df, name)
+
+    monkeypatch.setattr(embeddings, "stage", noted)
+    x = np.random.default_rng(3).normal(size=(400, 3))
+    x[350:] = x[:50] * 1e-170  # equal directions, squares out of range
+    unit = embeddings.unit_vectors(x)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in embeddings.embedding_classes(vectors).collect()}
+    assert found == dict(enumerate(((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()))
+    # Comparing all blocks with all must not shuffle a copy of each for every other.
+    assert "Exchange hashpartitioning" not in dict(plans)["links"]
+
+
 def test_personal_data_by_pattern_and_tagger(spark):
     # Made-up contacts and card numbers.
     texts = [f"write to a.b{i}@mail.example.com or +1 (702) 555-0{i:03d} from 10.0.{i}.7 now" for i in range(150)]
