@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions import vectors
 from quarry.operators import clustering, scaling, traffic
 from quarry.plans import traffic as plans
 from tests.compare import assert_same, duckdb_rows, spark_rows
@@ -148,3 +149,15 @@ def test_parse_runs_once_per_line(spark, tables):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("split(") == 1 and plan.count("RLIKE") == 1
     assert "Python" not in plan
+
+
+def test_only_ties_are_compared_term_by_term(monkeypatch):
+    x = np.random.default_rng(4).normal(size=(500, 6))
+    centroids = np.concatenate([x[:9], x[3:4]])  # the last one ties with number 3
+    asked = []
+    slow = vectors._compared_with_all
+    monkeypatch.setattr(vectors, "_compared_with_all", lambda rows, c: asked.append(len(rows)) or slow(rows, c))
+    nearest, apart = vectors.nearest_rows(x, centroids)
+    want = ((x[:, None] - centroids) ** 2).sum(axis=2)
+    assert (nearest == want.argmin(axis=1)).all() and np.allclose(apart, want.min(axis=1))
+    assert asked == [int((nearest == 3).sum())]
