@@ -161,3 +161,20 @@ def test_only_ties_are_compared_term_by_term(monkeypatch):
     want = ((x[:, None] - centroids) ** 2).sum(axis=2)
     assert (nearest == want.argmin(axis=1)).all() and np.allclose(apart, want.min(axis=1))
     assert asked == [int((nearest == 3).sum())]
+
+
+def test_large_tables_are_fitted_one_k_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_BYTES_HELD", 1)
+    fit, running, most = clustering.kmeans_centroids, [], []
+
+    def noted(data, k, *rest):
+        running.append(k)
+        most.append(len(running))
+        try:
+            return fit(data, k, *rest)
+        finally:
+            running.remove(k)
+
+    monkeypatch.setattr(clustering, "kmeans_centroids", noted)
+    df = spark.createDataFrame([([float(i), 0.0],) for i in range(40)], "features array<double>")
+    assert [r.k for r in clustering.kmeans_sweep(df, [2, 3, 4]).collect()] == [2, 3, 4] and most == [1, 1, 1]
