@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from quarry.plans.commits import CommittedTable, VersionedTable
 
 SCHEMA = "k BIGINT, v STRING"
@@ -34,3 +36,11 @@ def test_versions_replace(spark, scratch):
     table.write(spark.createDataFrame([(2, "new")], SCHEMA))
     assert table.versions() == ["v000001", "v000002"]
     assert [tuple(r) for r in table.read().collect()] == [(2, "new")]
+
+
+def test_looking_for_one_unit_lists_no_others(spark, scratch, monkeypatch):
+    table = CommittedTable(spark, f"{scratch}/t", "a INT")
+    assert table.write("day 1.csv", spark.createDataFrame([(1,)], "a INT"))
+    monkeypatch.setattr(CommittedTable, "commits", lambda self: pytest.fail("listed all units"))
+    assert table.is_committed("day 1.csv") and not table.is_committed("day 1")
+    assert not table.write("day 1.csv", spark.createDataFrame([(2,)], "a INT"))
