@@ -73,3 +73,22 @@ def test_corpus_counts_rerun_replaces(spark, odd_tables, scratch):
 def test_table_merge_job_stages_by_file_and_equals_latest_pages(spark, odd_tables):
     merged = corpus_plans.dump_page_merge(spark, odd_tables)
     assert _rows(merged.select(*pages.PAGE_COLUMNS)) == _rows(corpus_plans.dump_latest_pages(spark, odd_tables))
+
+
+def test_many_dump_files_are_merged_in_few_jobs(spark, scratch):
+    page = "<page><title>T{0}</title><id>{0}</id><revision><id>{1}</id><timestamp>2025-01-01T00:00:{1:02d}Z</timestamp><text>v{1}</text></revision></page>"
+    rows = [(f"d {i:02d}.xml", j, page.format(j, i)) for i in range(45) for j in (1, i + 2)] + [("d 45.xml", 0, "<page>")]
+    records = spark.createDataFrame(rows, "dump_file STRING, byte_offset LONG, record STRING")
+    reads = []
+
+    def read(names):
+        reads.append(list(names))
+        return records.where(F.col("dump_file").isin(names))
+
+    files = [(i, f"d {i:02d}.xml") for i in range(46)]
+    root = os.path.join(scratch, "many")
+    assert merge_dump_files(spark, files, read, root, stop_after=40, read_files=read).merged_files() == [f for _, f in files[:40]]
+    job = merge_dump_files(spark, files, read, root, read_files=read)
+    assert sum(reads, []) == job.merged_files() == [f for _, f in files] and len(reads) <= 26
+    assert {r.doc_id: r.revision_id for r in job.page_table().collect()} == {1: 44} | {i + 2: i for i in range(45)}
+    assert [r.dump_file for r in job.quarantine.read().collect()] == ["d 45.xml"]
