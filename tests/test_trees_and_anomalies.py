@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from quarry.operators import classification, clustering, cover
 from quarry.plans import cover as cover_plans
 from quarry.plans import traffic as traffic_plans
+from quarry.sources.tables import written
 
 
 def test_train_rows_reach_the_listed_nodes(spark, odd_tables):
@@ -56,6 +57,18 @@ def test_rounds_from_given_centroids(spark, odd_tables):
     assert np.allclose([r.cost for r in got], [distances[nearest == i, i].sum() for i in range(10)])
 
 
+def test_first_vectors_behind_many_copies(spark):
+    df = spark.range(20_003).select("id", F.array(F.greatest(F.col("id") - 20_000, F.lit(0)).cast("double")).alias("features"))
+    assert clustering.first_vectors(df, 2, ["id"]) == [[0.0], [1.0]]
+    assert clustering.first_vectors(df, 10, ["id"]) == [[0.0], [1.0], [2.0]]
+    assert clustering.first_vectors(df.where("id > 19999"), 2, ["id"]) == [[0.0], [1.0]]
+
+
+def test_small_files_bound_what_a_task_reads(spark):
+    df = written(spark.range(0, 1000, 1, 1), "numbers", rows_per_file=100)
+    assert len(df.inputFiles()) == 10 and df.count() == 1000
+
+
 def test_a_centroid_without_rows_stays(spark):
     df = spark.createDataFrame([([0.0],), ([2.0],)], "features ARRAY<DOUBLE>")
     centroids = clustering.kmeans_rounds(df, [[0.5], [50.0]])
