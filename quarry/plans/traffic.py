@@ -159,19 +159,15 @@ def traffic_anomaly_job(
     anomalies = VersionedTable(
         spark, f"{out}/anomalies", "capture_file STRING, line_no BIGINT, label STRING, cluster INT, sq_distance DOUBLE"
     )
-    classified = traffic.classify_lines(_lines(spark, tables_dir))
+    classified = written(traffic.classify_lines(_lines(spark, tables_dir)), "classified-lines", rows_per_file=ROWS_OF_A_SMALL_FILE)
     VersionedTable(spark, f"{out}/quarantine", TRAFFIC_QUARANTINE_SCHEMA).write(classified.where(F.col("reason").isNotNull()))
-    encoded, width = traffic.encoded_features(classified)
-    data = scaling.standardize_features(encoded, width).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        centroids = clustering.kmeans_rounds(data, clustering.first_vectors(data, k, ORDER), rounds)
-        if centroids:
-            found = clustering.farthest_rows(clustering.assign_clusters(data, centroids), n)
-            anomalies.write(found.select("capture_file", "line_no", "label", "cluster", "sq_distance"))
-        else:
-            anomalies.write(spark.createDataFrame([], anomalies.table.schema))
-    finally:
-        data.unpersist()
+    data = _standardized_once(*traffic.encoded_features(classified))
+    centroids = clustering.kmeans_rounds(data, clustering.first_vectors(data, k, ORDER), rounds)
+    if centroids:
+        found = clustering.farthest_rows(written(clustering.assign_clusters(data, centroids).drop("features"), "distances"), n)
+        anomalies.write(found.select("capture_file", "line_no", "label", "cluster", "sq_distance"))
+    else:
+        anomalies.write(spark.createDataFrame([], anomalies.table.schema))
     return anomalies.read()
 
 
