@@ -19,14 +19,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 END_OF_TEXT = 1
 PIECES = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, sequence_id long, offset long, token_bytes binary"
 _POOL = 1024
 _WORDS_AT_ONCE = 1000
-_TEXTS_AT_ONCE = 4000
+_PIECE_BITS = 10  # texts reach Python in pieces of 1024 bytes
+_BYTES_KEPT = 1 << 23
 # Words of these letters stay letters in any normal form and in lower case.
 _LETTERS = r"^[a-zÀ-ÖØ-öø-ÿ]+$"
 _LETTERS_AND_REST = r"^(?P<letters>[a-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[.,;:!?]*)$"
@@ -60,8 +61,9 @@ class Piece(NamedTuple):
 class BatchEncoder:
     """Texts to token ids, encoding each distinct word of a batch once.
 
-    For tokenizers that ignore case, drop white space, never join characters
-    across it, and part letters from punctuation.
+    Ids are kept for later batches, up to about ``_BYTES_KEPT``, so that batches
+    can be small. For tokenizers that ignore case, drop white space, never join
+    characters across it, and part letters from punctuation.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -71,6 +73,27 @@ class BatchEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: pa.Array | None = None
+        self.ids, self.starts, self.sizes = np.zeros(0, dtype="<u4"), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+    def _look_up(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids that hold those of all distinct ``parts``, and where each part's
+        begin and how many they are. Only parts not met before are encoded."""
+        if self.known is not None and self.known.nbytes + self.ids.nbytes > _BYTES_KEPT:
+            self._forget()
+        known = parts.slice(0, 0) if self.known is None else self.known
+        places = pc.index_in(parts, value_set=known)
+        is_new = places.is_null()
+        fresh = parts.filter(is_new)
+        ids, starts, sizes = self._encode_parts(fresh)
+        self.starts, self.sizes = np.concatenate([self.starts, starts + len(self.ids)]), np.concatenate([self.sizes, sizes])
+        self.ids, self.known = np.concatenate([self.ids, ids]), pa.concat_arrays([known, fresh])
+        at = places.fill_null(0).to_numpy().copy()
+        at[np.flatnonzero(is_new)] = len(known) + np.arange(len(fresh))
+        return self.ids, self.starts[at], self.sizes[at]
 
     def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all parts, and where each part's begin and how many they are.
@@ -88,9 +111,13 @@ class BatchEncoder:
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(letters):
             raise ValueError("the tokenizer parts words of letters, or doesn't mark their ends")
-        others = self.tokenizer.encode_batch_fast(parts.filter(pc.invert(in_letters)).to_pylist(), add_special_tokens=False)
-        sizes = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, others), dtype=np.int64, count=len(others))])
-        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(e.ids for e in others), dtype="<u4")])
+        rest = parts.filter(pc.invert(in_letters))
+        all_ids, all_sizes = [ids], [np.diff(ends, prepend=0)]
+        for at in range(0, len(rest), _WORDS_AT_ONCE):
+            others = self.tokenizer.encode_batch_fast(rest.slice(at, _WORDS_AT_ONCE).to_pylist(), add_special_tokens=False)
+            all_ids.append(np.fromiter(chain.from_iterable(e.ids for e in others), dtype="<u4"))
+            all_sizes.append(np.fromiter(map(len, others), dtype=np.int64, count=len(others)))
+        ids, sizes = np.concatenate(all_ids), np.concatenate(all_sizes)
         order = np.concatenate([np.flatnonzero(in_letters), np.flatnonzero(pc.invert(in_letters))])
         starts, counts = np.zeros(len(parts), dtype=np.int64), np.zeros(len(parts), dtype=np.int64)
         starts[order], counts[order] = np.cumsum(sizes) - sizes, sizes
@@ -105,7 +132,7 @@ class BatchEncoder:
         cut = pc.extract_regex(words, _LETTERS_AND_REST)
         letters, rests = pc.coalesce(pc.struct_field(cut, "letters"), words), pc.struct_field(cut, "rest").fill_null("")
         parts = pa.chunked_array([letters, rests]).combine_chunks().dictionary_encode()
-        ids, starts, sizes = self._encode_parts(parts.dictionary)
+        ids, starts, sizes = self._look_up(parts.dictionary)
         word_parts = parts.indices.to_numpy().reshape(2, -1).T
         ids = _gather(ids, starts[word_parts.ravel()], sizes[word_parts.ravel()])
         sizes = sizes[word_parts].sum(axis=1)
@@ -127,6 +154,35 @@ class _ByValue:
         return pickle.loads, (cloudpickle.dumps(self.value),)
 
 
+def _cut(column: str) -> Column:
+    """A binary column in pieces of bounded size, the last of which is marked."""
+    last = F.shiftright(F.greatest(F.length(column), F.lit(1)) - 1, _PIECE_BITS)
+    size = 1 << _PIECE_BITS
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(F.substring(F.col(column), i * size + 1, F.lit(size)).alias("piece"), (i == last).alias("ends")))
+
+
+def whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Ids of documents, and twice as many texts: each document's prompt, then its text.
+
+    ``batches`` (doc, piece, ends) hold them in pieces, and may end within a text.
+    """
+    held: list[pa.RecordBatch] = []
+    open_ends = 0
+    for batch in batches:
+        held.append(batch)
+        open_ends += batch["ends"].true_count
+        if open_ends < 2:
+            continue
+        joined = pa.concat_batches(held)
+        ends = np.flatnonzero(joined["ends"])
+        ends = ends[: len(ends) // 2 * 2] + 1
+        held, open_ends = [joined.slice(ends[-1])], open_ends % 2
+        pieces = joined["piece"].cast(pa.binary())
+        _, offsets, data = pieces.buffers()
+        starts = np.frombuffer(offsets, dtype=np.int32)[pieces.offset + np.concatenate([[0], ends])]
+        yield joined["doc"].take(pa.array(ends[1::2] - 1)), pa.Array.from_buffers(pa.string(), len(ends), [None, pa.py_buffer(starts), data])
+
+
 def _gather(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``ids`` from each start on, as many as its count, in a row."""
     ends = np.cumsum(counts)
@@ -206,10 +262,10 @@ def pack_documents(
         step = min(limits.tokens, limits.loss_tokens)
 
         def pieces() -> Iterator[Piece]:
-            for batch in (whole.slice(at, _TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), _TEXTS_AT_ONCE)):
+            for doc_ids, texts in whole_texts(batches):
                 pa.default_memory_pool().release_unused()  # Arrow keeps what earlier texts needed
-                doc_ids, prompts, texts = batch.columns
-                for doc, head, body in zip(doc_ids.to_pylist(), encode(prompts), encode(texts)):
+                encoded = encode(texts)
+                for doc, head, body in zip(doc_ids.to_pylist(), encoded, encoded):
                     ids = np.concatenate([head, body, end])
                     for at in range(0, len(ids), step):
                         part = ids[at : at + step]
@@ -230,5 +286,7 @@ def pack_documents(
             yield _rows_out(rows)
 
     prompt = F.coalesce(F.col(prompt_column), F.lit("")) if prompt_column else F.lit("")
-    read = docs.select(F.col(id_column).cast("long").alias("doc"), prompt.alias("prompt"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    return read.mapInArrow(pack, PIECES)
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    read = docs.select(F.col(id_column).cast("long").alias("doc"), prompt.cast("binary").alias("prompt"), text.cast("binary").alias("text"))
+    # A batch holds thousands of rows, which as whole texts may need any amount of memory on both sides.
+    return read.select("doc", F.inline(F.concat(_cut("prompt"), _cut("text")))).mapInArrow(pack, PIECES)

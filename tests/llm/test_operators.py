@@ -219,3 +219,16 @@ def test_personal_data_by_pattern_and_tagger(spark):
     asked = spark.createDataFrame([(1, texts[0]), (2, None), (3, ""), (4, "x@" + "a" * 50_000)], "doc_id long, text string")
     rows = asked.select("doc_id", personal_data.personal_spans(F.col("text"), tagger).alias("s")).orderBy("doc_id").collect()
     assert {tuple(s) for s in rows[0].s} >= set(spans[0]) and rows[1].s == rows[2].s == []
+
+
+def test_texts_reach_the_encoder_whole_and_in_bounded_batches(spark):
+    # Made-up texts, longer than a piece, with letters of several bytes.
+    texts = ["", None, "é" * 3000, "a" * 1024, "word € " * 20_000, "b" * 1025]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc long, text string").coalesce(1)
+    read = docs.select("doc", F.lit("ü").cast("binary").alias("prompt"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    rows = read.select("doc", F.inline(F.concat(packing._cut("prompt"), packing._cut("text")))).toArrow()
+    assert max(len(piece) for piece in rows["piece"].to_pylist()) <= 1024
+    for size in (1, 7, 10_000):
+        found = [(ids.to_pylist(), both.to_pylist()) for ids, both in packing.whole_texts(iter(rows.combine_chunks().to_batches(max_chunksize=size)))]
+        assert [i for ids, _ in found for i in ids] == list(range(len(texts)))
+        assert [t for _, both in found for t in both] == [t for text in texts for t in ("ü", text or "")]
