Traffic lines: cast number fields as one array, so the parse is compiled

Symptom: traffic_centroid_distance took 3215 CPU seconds a GB, nearly all in the JVM.
Evidence: parsing and scaling made one generated method of 13107 bytes; the JVM only interprets methods above 8000 bytes. Both stages that scale vectors took 27 to 29 CPU seconds, the parse alone 15.
Fix: cast the number fields as one array, a short loop in generated code, instead of 38 casts written out. The method now has 6435 bytes.
Effect: at 1 GB of input CPU 799 -> 463 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4283 -> 1956 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.10 GB, longest task 82 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 844 -> 420 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -61,8 +61,11 @@ def all_numbers(fields: Column, width: int) -> Column:
     return F.coalesce(F.array_join(fields, "\u0001").rlike(pattern) & (F.size(fields) == width), F.lit(False))
 
 
-def doubles_at(fields: Column, positions: list[int]) -> Column:
-    """An array of the fields at ``positions`` (zero-based), trimmed and cast
-    to double, written out position by position so that it compiles into
-    the generated code of its stage."""
-    return F.array(*[F.trim(F.get(fields, i)).try_cast("double") for i in positions])
+def doubles_at(fields: Column, *runs: range) -> Column:
+    """An array of the fields at ``runs`` of positions (zero-based), cast to
+    double; spaces around a number don't matter.
+
+    The array is cast as a whole, which generated code does in a short loop.
+    Casts written out for each position make methods longer than the 8000
+    bytes up to which the JVM compiles them."""
+    return F.concat(*[F.slice(fields, run.start + 1, len(run)) for run in runs]).try_cast("array<double>")

@@ -76,7 +76,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(~((cls_value == F.floor(cls_value)) & cls_value.between(1, N_CLASSES)), F.lit("label"))
     )
     features = F.concat(
-        doubles_at(f, list(range(N_MEASUREMENTS))), F.array(F.col("_wild").cast("double"), F.col("_soil").cast("double"))
+        doubles_at(f, range(N_MEASUREMENTS)), F.array(F.col("_wild").cast("double"), F.col("_soil").cast("double"))
     )
     split = once(lines, _f=split_fields(line_col))
     blocks = once(

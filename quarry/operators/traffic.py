@@ -33,22 +33,21 @@ def classify_lines(lines: DataFrame, line_col: str = "line", width: int = WIDTH)
 
     The numeric fields are field 0 and fields 4 to ``width - 2``; fields 1 to
     3 are text and the last field is the label, kept exactly as written.
-    The tests and casts are written out per position, so the whole parse
-    compiles into one generated stage.
+    The whole parse compiles into one generated stage.
     """
-    positions = [0] + list(range(4, width - 1))
+    positions = range(1), range(4, width - 1)
     f = F.col("_fields")
     numeric = F.concat(F.slice(f, 1, 1), F.slice(f, 5, width - 5))
     reason = (
         F.when(F.size(f) != width, F.lit(REASON_WIDTH))
-        .when(~all_numbers(numeric, len(positions)), F.lit(REASON_NUMBER))
+        .when(~all_numbers(numeric, sum(map(len, positions))), F.lit(REASON_NUMBER))
     )
     good = F.col("reason").isNull()
     split = once(lines, _fields=split_fields(line_col))
     parsed = once(
         once(split, reason=reason),
         label=F.when(good, F.get(f, width - 1)),
-        features=F.when(good, doubles_at(f, positions)),
+        features=F.when(good, doubles_at(f, *positions)),
     )
     return parsed.drop("_fields")
 

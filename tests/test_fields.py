@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions.fields import is_number, split_fields, to_double
+from quarry.functions.fields import doubles_at, is_number, split_fields, to_double
 from quarry.functions.hashing import cut_by_weights, keyed_uniform
 
 
@@ -79,3 +79,9 @@ def test_cut_by_weights(spark):
     df = spark.createDataFrame([(0.0,), (0.79999,), (0.8,), (0.89999,), (0.9,), (0.99999,)], "u DOUBLE")
     got = [r[0] for r in df.select(cut_by_weights(F.col("u"), ["a", "b", "c"], [0.8, 0.1, 0.1])).collect()]
     assert got == ["a", "a", "b", "b", "c", "c"]
+
+
+def test_doubles_at(spark):
+    fields = F.array(*[F.lit(t) for t in (" 1 ", "tcp", "-2.5e1", "1e999", "", "x", ".5")])
+    assert spark.range(1).select(doubles_at(fields, range(1), range(2, 7))).first()[0] == [1.0, -25.0, float("inf"), None, None, 0.5]
+    assert spark.range(1).select(doubles_at(F.lit(None).cast("array<string>"), range(2))).first()[0] is None

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -178,3 +180,11 @@ def test_large_tables_are_fitted_one_k_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(clustering, "kmeans_centroids", noted)
     df = spark.createDataFrame([([float(i), 0.0],) for i in range(40)], "features array<double>")
     assert [r.k for r in clustering.kmeans_sweep(df, [2, 3, 4]).collect()] == [2, 3, 4] and most == [1, 1, 1]
+
+
+def test_scaled_vectors_run_in_compiled_code(spark, capsys):
+    # The JVM interprets methods of more than 8000 bytes, which takes several times as long.
+    lines = spark.range(1).selectExpr("'a' AS capture_file", "id AS line_no", "string(id) AS line")
+    scaling.ScalerModel((1.0,) * 38, (2.0,) * 38).transform(traffic.project_numeric_features(lines)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
