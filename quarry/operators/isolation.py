@@ -60,14 +60,17 @@ def draw_samples(rows: DataFrame, key: Column) -> DataFrame:
     Only records below a limit that some 1000 for each tree pass are compared;
     in the unlikely case that a tree gets too few, the limit rises.
     """
+    # A row for each record and tree, not an array of hashes for each record: generated
+    # code then hashes and compares one at a time and builds only the rows that pass.
+    each = rows.select(key.alias("key"), "features").select("*", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    hashed = each.withColumn("hash", F.md5(F.concat_ws(":", F.col("tree").cast("string"), "key")))
     total, share = rows.count(), 0.0
     while True:
         share = min(1.0, max(2 * share, 4 * SAMPLE / max(total, 1)))
         limit = F.lit(f"{min(int(share * 16**8), 16**8 - 1):08x}" + "g" * (share == 1.0))
-        hashed = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(t.alias("tree"), F.md5(F.concat_ws(":", t.cast("string"), key)).alias("hash")))
-        near = rows.select(key.alias("key"), "features", F.explode(F.filter(hashed, lambda h: h["hash"] < limit)).alias("h"))
+        near = hashed.where(F.col("hash") < limit)
         place = F.row_number().over(Window.partitionBy("tree").orderBy("hash", "key"))
-        chosen = near.select("key", "features", "h.*").dropDuplicates(["tree", "key"]).withColumn("place", place).where(F.col("place") <= SAMPLE)
+        chosen = near.dropDuplicates(["tree", "key"]).withColumn("place", place).where(F.col("place") <= SAMPLE)
         chosen = chosen.select("tree", "features").persist()
         sizes = [n for _, n in chosen.groupBy("tree").count().collect()]
         if share == 1.0 or (len(sizes) == TREES and min(sizes) == SAMPLE):
@@ -96,19 +99,23 @@ def isolation_scores(rows: DataFrame, key: Column) -> DataFrame:
     feature, cut, rest = np.full((TREES, 2 << DEPTH), -1), np.zeros((TREES, 2 << DEPTH)), np.zeros((TREES, 2 << DEPTH))
     for n in nodes:
         feature[n.tree, n.node], cut[n.tree, n.node], rest[n.tree, n.node] = n.feature, n.cut, n.rest
+    # Below a leaf come copies of it, so that every record goes down to the last depth without being asked whether it has arrived.
+    for node in range(1, 1 << DEPTH):
+        leaf = np.flatnonzero(feature[:, node] < 0)
+        for child in (2 * node, 2 * node + 1):
+            rest[leaf, child] = rest[leaf, node]
+    feature = np.maximum(feature, 0)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             values = batch.flatten().to_numpy().reshape(len(batch), -1)
-            every, path = np.arange(len(values)), np.zeros(len(values))
+            starts, path = np.arange(len(values)) * values.shape[1], np.zeros(len(values))
             for tree in range(TREES):
                 at = np.ones(len(values), dtype=np.int64)
                 for _ in range(DEPTH):
-                    asked = feature[tree, at]
-                    further = 2 * at + (values[every, asked] > cut[tree, at])
-                    at = np.where(asked < 0, at, further)
-                path += rest[tree, at]
+                    at = 2 * at + (values.take(starts + feature[tree].take(at)) > cut[tree].take(at))
+                path += rest[tree].take(at)
             yield pa.array(2 ** (-path / TREES / mean_path(size)))
 
     return rows.withColumn("score", score("features"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from quarry.operators import clustering
-from quarry.operators.isolation import isolation_scores
+from quarry.operators.isolation import draw_samples, isolation_scores
 from quarry.plans import traffic
 
 
@@ -87,3 +87,13 @@ def test_isolation_scores(spark):
 def test_every_good_line_has_a_score(spark, odd_tables):
     rows = traffic.traffic_isolation_scores(spark, odd_tables).collect()
     assert len(rows) == traffic.traffic_numeric_features(spark, odd_tables).count() and all(0 < r.score < 1 for r in rows)
+
+
+def test_hashes_are_compared_in_generated_code(spark, capsys):
+    # Lambda functions over arrays are interpreted; a record without a name still counts as one.
+    rows = spark.createDataFrame([("a", [1.0]), ("a", [1.0]), (None, [2.0])], "name string, features array<double>")
+    samples = draw_samples(rows, rows["name"])
+    assert sorted(r.features for r in samples.where("tree = 7").collect()) == [[1.0], [2.0]]
+    samples.explain(True)
+    samples.unpersist()
+    assert "lambda" not in capsys.readouterr().out
